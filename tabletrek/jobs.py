@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrek.operators import durations as dur
+from tabletrek.operators import reports
+from tabletrek.operators import status_views as sv
 from tabletrek.sources import tables
 
 
@@ -28,3 +30,171 @@ def run_durations(spark: SparkSession, folder: str) -> DataFrame:
 def time_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Finished steps and total time per schema and stage."""
     return dur.time_by_category(dur.table_durations(tables.event_log(spark, folder)))
+
+
+def _durations(spark, folder):
+    return dur.table_durations(tables.event_log(spark, folder))
+
+
+def import_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Seconds, rows and rows per second of each finished import."""
+    return reports.import_throughput(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def imported_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of tables with a finished import, per schema."""
+    return reports.imported_rows(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def import_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, time, mean time per table and rate of finished imports per schema."""
+    return reports.import_summary(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def eta_by_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Remaining work and time to finish from the mean import time per table."""
+    return reports.eta_by_tables(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def eta_by_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Remaining work and time to finish from remaining rows and the import rate."""
+    return reports.eta_by_rows(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def slowest_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten finished imports that took longest."""
+    return reports.slowest_imports(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def largest_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten finished imports with the most rows."""
+    return reports.largest_imports(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def hourly_import_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports, rows and seconds per clock hour of finishing."""
+    return reports.hourly_import_throughput(_durations(spark, folder),
+                                            tables.table_status(spark, folder))
+
+
+def duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of step seconds per stage."""
+    return reports.duration_percentiles(_durations(spark, folder))
+
+
+def table_lead_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table: stage times, waits between stages and dump-to-import lead time."""
+    return reports.table_lead_times(_durations(spark, folder))
+
+
+def pending_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables still to dump."""
+    return sv.pending_dumps(tables.table_status(spark, folder))
+
+
+def ready_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables ready to upload."""
+    return sv.ready_uploads(tables.table_status(spark, folder))
+
+
+def ready_imports(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables ready to import."""
+    return sv.ready_imports(tables.table_status(spark, folder))
+
+
+def run_level_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-level START/END events."""
+    return sv.run_level_events(tables.event_log(spark, folder))
+
+
+def currently_importing(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, the table being imported now."""
+    return sv.currently_importing(tables.table_status(spark, folder))
+
+
+def in_flight_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, error-free tables uploading and importing now."""
+    return sv.in_flight_counts(tables.table_status(spark, folder))
+
+
+def remaining_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, tables not yet uploaded and not yet imported."""
+    return sv.remaining_counts(tables.table_status(spark, folder))
+
+
+def total_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, rows to move."""
+    return sv.total_rows(tables.table_status(spark, folder))
+
+
+def tables_dumped(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, distinct tables with a finished dump."""
+    return sv.tables_dumped(tables.event_log(spark, folder))
+
+
+def failure_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, failed tables and their rows."""
+    return sv.failure_summary(tables.table_status(spark, folder))
+
+
+def schema_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, tables and rows in each state of the move."""
+    return sv.schema_progress(tables.table_status(spark, folder))
+
+
+def dump_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending tables in dump order, fewest rows first."""
+    return sv.dump_order(tables.table_status(spark, folder))
+
+
+def next_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema and stage, the next table to upload or import."""
+    return sv.next_table(tables.table_status(spark, folder))
+
+
+# An hour without an END marks a step as stalled in the default report.
+STALL_THRESHOLD_SECONDS = 3600
+
+
+def stalled_operations(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps open for an hour or more without an END."""
+    return sv.stalled_operations(tables.event_log(spark, folder), STALL_THRESHOLD_SECONDS)
+
+
+def retry_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps started more than once."""
+    return sv.retry_counts(tables.event_log(spark, folder))
+
+
+def orphan_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Log events whose schema has no status row."""
+    return sv.orphan_log_rows(tables.event_log(spark, folder), tables.table_status(spark, folder))
+
+
+def duplicate_status_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Status keys held by more than one row."""
+    return sv.duplicate_status_keys(tables.table_status(spark, folder))
+
+
+def catalog_status_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog tables not seeded, and seeded tables since dropped."""
+    return sv.catalog_status_diff(tables.source_catalog(spark, folder),
+                                  tables.table_status(spark, folder))
+
+
+def status_log_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Done flags not backed by an END event."""
+    return sv.status_log_consistency(tables.table_status(spark, folder),
+                                     tables.event_log(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Counted rows of imported tables against the rows the target holds."""
+    return sv.load_reconciliation(tables.table_status(spark, folder),
+                                  tables.target_tables(spark, folder))
+
+
+def staged_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded tables whose staged dump is missing or empty."""
+    return sv.staged_file_check(tables.table_status(spark, folder),
+                                tables.staged_files(spark, folder))
