@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tabletrek.operators import durations as dur
 from tabletrek.operators import reports
 from tabletrek.operators import status_views as sv
+from tabletrek import schemas
+from tabletrek.operators import ledger
+from tabletrek.plans import ledger_jobs
+from tabletrek.plans.ledger_store import LedgerStore
+from tabletrek.session import work_dir
 from tabletrek.sources import tables
 
 
@@ -198,3 +203,70 @@ def staged_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Uploaded tables whose staged dump is missing or empty."""
     return sv.staged_file_check(tables.table_status(spark, folder),
                                 tables.staged_files(spark, folder))
+
+
+# --- jobs that write the ledger -------------------------------------------------
+
+def _store_from(spark: SparkSession, folder: str, job: str) -> LedgerStore:
+    """A fresh stored ledger in the work area, loaded from the folder's exports."""
+    store = LedgerStore(spark, work_dir(spark, job))
+    store.append_status(tables.table_status(spark, folder))
+    tables.event_log(spark, folder).write.mode("overwrite") \
+        .partitionBy("schema_name").parquet(store.log_path)
+    return store
+
+
+def status_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Status with every patch folded in, written as a new status table."""
+    return ledger_jobs.merge_status(spark, tables.table_status(spark, folder),
+                                    tables.status_patches(spark, folder),
+                                    work_dir(spark, "status_merge") + "/status")
+
+
+# Report time of the default as-of view of status.
+STATUS_AS_OF = "2026-03-06 12:00:00"
+
+
+def status_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Status as it stood at the report time: patches written up to then applied."""
+    return ledger.status_as_of(tables.table_status(spark, folder),
+                               tables.status_patches(spark, folder), STATUS_AS_OF)
+
+
+def status_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column change the patches made, per table, in write order."""
+    return ledger.status_change_history(tables.table_status(spark, folder),
+                                        tables.status_patches(spark, folder))
+
+
+def status_seed(spark: SparkSession, folder: str) -> DataFrame:
+    """Default status rows appended for catalog base tables that had none."""
+    store = LedgerStore(spark, work_dir(spark, "status_seed"))
+    store.append_status(tables.table_status(spark, folder))
+    catalog = tables.source_catalog(spark, folder)
+    new_rows = ledger.status_seed(catalog, store.base_status())
+    new_rows.write.mode("append").parquet(store.status_path + "_new")
+    written = spark.read.schema(schemas.STATUS).parquet(store.status_path + "_new")
+    store.append_status(written)
+    return written
+
+
+def retry_failed_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed tables put back at their failed stage (patched and logged)."""
+    return ledger_jobs.retry_failed_tables(_store_from(spark, folder, "retry_failed_tables"))
+
+
+def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a stopped move resumes each unfinished table."""
+    return ledger_jobs.resume_after_stop(_store_from(spark, folder, "resume_after_stop"))
+
+
+def log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The event log with exact repeated rows removed, written and read back."""
+    return ledger_jobs.write_dedup_log(spark, tables.event_log(spark, folder),
+                                       work_dir(spark, "log_dedup") + "/event_log")
+
+
+def ledger_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated, deduplicated event log from raw exports, written and read back."""
+    return ledger_jobs.ingest_ledger(spark, folder, work_dir(spark, "ledger_ingest"))
