@@ -19,7 +19,7 @@ from tabletrek.operators import ledger
 from tabletrek.plans import ledger_jobs
 from tabletrek.plans.ledger_store import LedgerStore
 from tabletrek.session import work_dir
-from tabletrek.sources import tables
+from tabletrek.sources import dump_text, tables
 
 
 def table_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,3 +270,27 @@ def log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validated, deduplicated event log from raw exports, written and read back."""
     return ledger_jobs.ingest_ledger(spark, folder, work_dir(spark, "ledger_ingest"))
+
+
+# --- dump text --------------------------------------------------------------------
+
+def sql_dump_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Every tuple of every dump's INSERT lines, values as text."""
+    return dump_text.decode_tuples(tables.dump_lines(spark, folder))
+
+
+def dump_statement_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dump file: line kinds, CRLF use and longest line."""
+    return dump_text.statement_profile(tables.dump_lines(spark, folder))
+
+
+def dump_schema_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dump's CREATE TABLE columns compared with its manifest."""
+    return dump_text.schema_extract(tables.dump_lines(spark, folder),
+                                    tables.dump_manifests(spark, folder))
+
+
+def truncated_dump_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump files that are cut off or disagree with their manifest's row count."""
+    return dump_text.truncated_dump_check(tables.dump_manifests(spark, folder),
+                                          tables.dump_lines(spark, folder))
