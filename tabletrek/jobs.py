@@ -12,14 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabletrek.operators import durations as dur
-from tabletrek.operators import reports
+from tabletrek.operators import models, reports, timeline
 from tabletrek.operators import status_views as sv
 from tabletrek import schemas
 from tabletrek.operators import ledger
 from tabletrek.plans import ledger_jobs
 from tabletrek.plans.ledger_store import LedgerStore
 from tabletrek.session import work_dir
-from tabletrek.sources import dump_text, tables
+from tabletrek.sources import catalog, dump_text, tables
 
 
 def table_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -294,3 +294,42 @@ def truncated_dump_check(spark: SparkSession, folder: str) -> DataFrame:
     """Dump files that are cut off or disagree with their manifest's row count."""
     return dump_text.truncated_dump_check(tables.dump_manifests(spark, folder),
                                           tables.dump_lines(spark, folder))
+
+
+# --- time lines and models ----------------------------------------------------------
+
+def stage_concurrency_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute and stage, how many table steps were running."""
+    return timeline.stage_concurrency_timeline(_durations(spark, folder))
+
+
+def idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema, idle periods of more than five minutes between imports."""
+    return timeline.idle_gaps(_durations(spark, folder))
+
+
+def import_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema: fixed overhead and seconds per row of imports."""
+    return models.import_time_model(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def eta_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema: remaining import time from the fitted overhead and per-row time."""
+    return models.eta_by_model(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+def import_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Imports far slower than their schema's fitted time."""
+    return models.import_outliers(_durations(spark, folder), tables.table_status(spark, folder))
+
+
+# --- catalog --------------------------------------------------------------------------
+
+def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Base tables of all source databases in the catalog."""
+    return catalog.catalog_scan(tables.source_catalog(spark, folder))
+
+
+def table_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables picked by the selector; the default selector keeps every base table."""
+    return catalog.table_select(tables.source_catalog(spark, folder))

@@ -14,21 +14,16 @@ aggregation keeps the earliest END per key, again combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabletrek.functions.names import is_blank
 from tabletrek.functions.timefmt import elapsed_micros, micros_to_time, sec_to_time
 from tabletrek.operators.skew import HOT_KEY_ROWS, SALT_BUCKETS, salt_large_side, salt_small_side
 
 EVENT_KEY = ["schema_name", "table_name", "category"]
 
 
-def is_blank(name) -> Column:
-    """True when a table name is empty after trimming spaces (a run-level event)."""
-    c = F.col(name) if isinstance(name, str) else name
-    return F.trim(c) == F.lit("")
-
-
 def pair_events(log: DataFrame, run_level: bool = False,
                 hot_key_rows: int = HOT_KEY_ROWS,
                 salt_buckets: int = SALT_BUCKETS) -> DataFrame:

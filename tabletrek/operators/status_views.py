@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabletrek.functions.timefmt import elapsed_seconds
-from tabletrek.operators.durations import is_blank
+from tabletrek.functions.names import is_blank
 
 KEY = ["schema_name", "table_name"]
 EVENT_KEY = ["schema_name", "table_name", "category"]
