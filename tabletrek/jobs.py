@@ -10,16 +10,17 @@ checkpoints) write under the session's shared work area; see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabletrek.operators import durations as dur
 from tabletrek.operators import models, reports, timeline
 from tabletrek.operators import status_views as sv
 from tabletrek import schemas
 from tabletrek.operators import ledger
-from tabletrek.plans import ledger_jobs
+from tabletrek.plans import ledger_jobs, moves
 from tabletrek.plans.ledger_store import LedgerStore
 from tabletrek.session import work_dir
-from tabletrek.sources import catalog, dump_text, tables
+from tabletrek.sources import catalog, csvio, dump_text, sqldump, tables, targets
 
 
 def table_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,8 +212,7 @@ def _store_from(spark: SparkSession, folder: str, job: str) -> LedgerStore:
     """A fresh stored ledger in the work area, loaded from the folder's exports."""
     store = LedgerStore(spark, work_dir(spark, job))
     store.append_status(tables.table_status(spark, folder))
-    tables.event_log(spark, folder).write.mode("overwrite") \
-        .partitionBy("schema_name").parquet(store.log_path)
+    store.load_log(tables.event_log(spark, folder))
     return store
 
 
@@ -333,3 +333,99 @@ def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
 def table_select(spark: SparkSession, folder: str) -> DataFrame:
     """Tables picked by the selector; the default selector keeps every base table."""
     return catalog.table_select(tables.source_catalog(spark, folder))
+
+
+# --- payload tables: counting, dumps, CSV, replace -----------------------------------
+
+# Source database name under which the payload tables are moved.
+SOURCE_SCHEMA = "warehouse"
+# The payload tables of the test source, in the order they are listed.
+COUNTED_TABLES = ("region", "nation", "customer", "supplier", "part", "orders", "lineitem",
+                  "events", "documents")
+SQL_DUMP_TABLES = ("region", "orders", "events", "documents")
+CSV_TABLES = ("documents", "events", "orders")
+
+
+def _payloads(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
+    return {n: tables.read_payload(spark, folder, n) for n in names}
+
+
+def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact row count of every source table, recorded in status with DUMP_COUNT events."""
+    store = LedgerStore(spark, work_dir(spark, "table_row_counts"))
+    return moves.count_tables(store, SOURCE_SCHEMA, _payloads(spark, folder, COUNTED_TABLES))
+
+
+def sql_dump_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table written as gzip SQL INSERT text with a manifest; rows written per table."""
+    root = work_dir(spark, "sql_dump_export")
+    for name, df in _payloads(spark, folder, SQL_DUMP_TABLES).items():
+        sqldump.export_sql_dump(df, name, f"{root}/{name}")
+    manifests = spark.read.json(f"{root}/*/_manifest")
+    return manifests.select("table_name", F.col("row_count").cast("long").alias("rows_written"))
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table written as gzip CSV with its schema; rows written per table."""
+    root = work_dir(spark, "csv_export")
+    counts = []
+    for name, df in _payloads(spark, folder, CSV_TABLES).items():
+        counts.append((name, csvio.export_csv(df, f"{root}/{name}")))
+    return spark.createDataFrame(counts, "table_name string, rows_written long")
+
+
+def csv_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Each table's CSV read back with its schema and compared with the source."""
+    root = work_dir(spark, "csv_import")
+    results = None
+    for name, df in _payloads(spark, folder, CSV_TABLES).items():
+        csvio.export_csv(df, f"{root}/{name}")
+        copy = csvio.import_csv(spark, f"{root}/{name}")
+        row = csvio.compare_multisets(df, copy).select(F.lit(name).alias("table_name"), "*")
+        results = row if results is None else results.unionByName(row)
+    return results
+
+
+# --- moving tables --------------------------------------------------------------------------
+
+DUMPED_TABLES = ("region", "nation", "orders", "lineitem", "events", "documents")
+MIGRATED_TABLES = DUMPED_TABLES + ("embeddings",)
+
+
+def dump_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Seed, count and dump the source tables, smallest first; one manifest per table."""
+    root = work_dir(spark, "dump_database")
+    store = LedgerStore(spark, f"{root}/ledger")
+    return moves.dump_database(store, SOURCE_SCHEMA, _payloads(spark, folder, DUMPED_TABLES),
+                               f"{root}/dumps")
+
+
+def dump_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dump file with a manifest copied to the staging area, line for line."""
+    staged = moves.stage_dumps(tables.dump_lines(spark, folder), tables.dump_manifests(spark, folder),
+                               work_dir(spark, "dump_stage") + "/staging")
+    return staged.select("manifest_id", "staged_path", "line_count")
+
+
+def upload_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage every ready table's dump, smallest first, recording each transfer."""
+    store = _store_from(spark, folder, "upload_dumps")
+    return moves.upload_dumps(store, tables.dump_manifests(spark, folder),
+                              tables.dump_lines(spark, folder), store.root + "/staging")
+
+
+def import_dumps(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every ready staged dump into the target, checking row counts."""
+    store = _store_from(spark, folder, "import_dumps")
+    target = targets.ParquetTarget(spark, store.root + "/target")
+    return moves.import_dumps(store, tables.dump_manifests(spark, folder),
+                              tables.dump_lines(spark, folder), target, store.root + "/work")
+
+
+def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the source tables end to end and report each table's final status."""
+    root = work_dir(spark, "migrate_database")
+    store = LedgerStore(spark, f"{root}/ledger")
+    target = targets.ParquetTarget(spark, f"{root}/target")
+    return moves.migrate_database(store, SOURCE_SCHEMA, _payloads(spark, folder, MIGRATED_TABLES),
+                                  f"{root}/dumps", f"{root}/staging", target, f"{root}/work")

@@ -115,9 +115,10 @@ def status_mark_error(status: DataFrame, failures: DataFrame) -> DataFrame:
 
 
 def append_events(log: DataFrame, events: DataFrame, clock: str = "clock",
-                  position: str = "position") -> DataFrame:
+                  position: str = "position", top_id: int | None = None) -> DataFrame:
     """New log rows: id = highest existing id + batch position, created = clock to the second."""
-    top = log.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    top = (F.lit(top_id).cast("long") if top_id is not None else
+           log.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar())
     return events.select(
         (top + F.col(position)).cast("long").alias("id"),
         F.date_trunc("second", F.col(clock).cast("timestamp_ntz")).cast("timestamp_ntz")

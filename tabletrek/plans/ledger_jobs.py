@@ -47,7 +47,17 @@ def append_log(store: LedgerStore, events: DataFrame, clock: str = "clock",
                position: str = "position") -> DataFrame:
     """Append ``events`` to the stored log (no existing row changes); return the log."""
     store.append_events(events, clock=clock, position=position)
-    return store.log()
+    return spark.read.schema(schemas.EVENT_LOG).parquet(clean_path).select(*schemas.EVENT_LOG_COLUMNS)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def retry_failed_tables(store: LedgerStore) -> DataFrame:
@@ -62,12 +72,11 @@ def retry_failed_tables(store: LedgerStore) -> DataFrame:
     ensure_checkpoint_dir(store.spark)
     retries = ops.retry_failed(status).checkpoint(eager=True)
     per_key = retries.groupBy(*KEY).agg(F.min("retry_stage").alias("retry_stage"))
-    store.append_patches(ops.retry_patches(per_key))
     events = per_key.select(
         *KEY, F.lit("RETRY").alias("category"),
         F.explode(F.array(F.lit("START"), F.lit("END"))).alias("action"),
         F.concat(F.lit("Retry from "), F.col("retry_stage")).alias("message"))
-    _log_batch(store, events)
+    _log_batch(store, events, patches=ops.retry_patches(per_key))
     return retries
 
 
@@ -80,21 +89,20 @@ def resume_after_stop(store: LedgerStore) -> DataFrame:
     """
     ensure_checkpoint_dir(store.spark)
     plan = ops.resume_plan(store.status()).checkpoint(eager=True)
-    store.append_patches(ops.interrupted_patches(plan))
     starts = (plan.groupBy("schema_name", "stage").agg(F.count(F.lit(1)).alias("_n"))
               .select("schema_name", F.lit("").alias("table_name"),
                       F.col("stage").alias("category"), F.lit("START").alias("action"),
                       F.concat(F.lit("Resume "), F.col("_n").cast("string"),
                                F.lit(" tables")).alias("message")))
-    _log_batch(store, starts)
+    _log_batch(store, starts, patches=ops.interrupted_patches(plan))
     return plan
 
 
-def _log_batch(store: LedgerStore, events: DataFrame) -> None:
-    """Append events numbered in (schema, table, category, action) order."""
+def _log_batch(store: LedgerStore, events: DataFrame, patches: DataFrame | None = None) -> None:
+    """Append events numbered in (schema, table, category, action) order, with patches."""
     numbered = number_rows(events, [F.col("schema_name"), F.col("table_name"),
                                     F.col("category"), F.col("action").desc()])
-    store.append_events(numbered.withColumn("clock", F.localtimestamp()))
+    store.record(events=numbered.withColumn("clock", F.localtimestamp()), patches=patches)
 
 
 def write_dedup_log(spark: SparkSession, log: DataFrame, target: str) -> DataFrame:
@@ -137,8 +145,7 @@ def ingest_ledger(spark: SparkSession, raw_folder: str, clean_root: str) -> Data
     checked = checked.checkpoint(eager=True)
 
     clean_path = f"{clean_root}/event_log"
-    store = LedgerStore(spark, clean_root)
-    stored_ids = store.log().select("id")
+    stored_ids = _read_or_empty(spark, clean_path, schemas.EVENT_LOG).select("id")
     clean = (checked.filter(F.col("reason").isNull()).select(*schemas.EVENT_LOG_COLUMNS)
              .join(stored_ids, "id", "left_anti"))
     clean.write.mode("append").partitionBy("schema_name").parquet(clean_path)
@@ -149,4 +156,14 @@ def ingest_ledger(spark: SparkSession, raw_folder: str, clean_root: str) -> Data
     status.dropDuplicates(["id"]).write.mode("overwrite").parquet(f"{clean_root}/status")
     duplicate_status_keys(status).write.mode("overwrite").parquet(
         f"{clean_root}/duplicate_status_keys")
-    return store.log()
+    return spark.read.schema(schemas.EVENT_LOG).parquet(clean_path).select(*schemas.EVENT_LOG_COLUMNS)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
