@@ -290,3 +290,5 @@ WHERE created IS NOT NULL AND action IN ('START', 'END')
                    'UPLOAD_DATA', 'IMPORT_DATA')
   AND schema_name IN (SELECT schema_name FROM table_status)
 """
+
+STREAM_LOG_DEDUP_SQL = "SELECT DISTINCT ON (id) * FROM event_log"
