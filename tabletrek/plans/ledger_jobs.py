@@ -47,17 +47,7 @@ def append_log(store: LedgerStore, events: DataFrame, clock: str = "clock",
                position: str = "position") -> DataFrame:
     """Append ``events`` to the stored log (no existing row changes); return the log."""
     store.append_events(events, clock=clock, position=position)
-    return spark.read.schema(schemas.EVENT_LOG).parquet(clean_path).select(*schemas.EVENT_LOG_COLUMNS)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
+    return store.log()
 
 
 def retry_failed_tables(store: LedgerStore) -> DataFrame:
