@@ -429,3 +429,17 @@ def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
     target = targets.ParquetTarget(spark, f"{root}/target")
     return moves.migrate_database(store, SOURCE_SCHEMA, _payloads(spark, folder, MIGRATED_TABLES),
                                   f"{root}/dumps", f"{root}/staging", target, f"{root}/work")
+
+
+def source_snapshot_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and dump the source tables from one snapshot; counts and dumps agree."""
+    root = work_dir(spark, "source_snapshot_consistency")
+    store = LedgerStore(spark, f"{root}/ledger")
+    return moves.snapshot_dump(store, SOURCE_SCHEMA, _payloads(spark, folder, DUMPED_TABLES),
+                               f"{root}/snapshot", f"{root}/dumps")
+
+
+def dump_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per dumped table: dump time, rows and bytes written, and rates per second."""
+    return reports.dump_throughput(_durations(spark, folder), tables.dump_manifests(spark, folder),
+                                   tables.dump_lines(spark, folder))

@@ -294,3 +294,32 @@ SELECT schema_name, table_name, dump_seconds, upload_seconds, import_seconds,
   CAST(trunc((epoch_us(ie) - epoch_us(ds)) / 1000000) AS BIGINT) AS total_seconds
 FROM p
 """
+
+
+def dump_throughput(durations: DataFrame, manifests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per dumped table: dump seconds, rows and bytes written, and their rates per second.
+
+    Only manifests whose file exists count (a trial run's manifest without a
+    file is left out). Rates are rounded half up to 4 places; null for 0 s.
+    """
+    present = lines.select("dump_path").distinct()
+    written = (manifests.join(present, "dump_path", "left_semi").groupBy(*KEY)
+               .agg(F.sum("row_count").cast("long").alias("rows_written"),
+                    F.sum("byte_count").cast("long").alias("bytes_written")))
+    dumps = durations.filter(F.col("category") == "DUMP_DATA").select(*KEY, "seconds_taken")
+    return dumps.join(written, KEY, "inner").select(
+        *KEY, "seconds_taken", "rows_written", "bytes_written",
+        safe_ratio("rows_written", "seconds_taken", 4).alias("rows_per_second"),
+        safe_ratio("bytes_written", "seconds_taken", 4).alias("bytes_per_second"))
+
+
+DUMP_THROUGHPUT_SQL = f"""
+WITH d AS ({TABLE_DURATIONS_SQL}),
+w AS (SELECT schema_name, table_name, sum(row_count) AS r, sum(byte_count) AS b
+      FROM dump_manifests WHERE dump_path IN (SELECT dump_path FROM dump_lines) GROUP BY ALL)
+SELECT d.schema_name, d.table_name, d.seconds_taken, CAST(w.r AS BIGINT) AS rows_written,
+       CAST(w.b AS BIGINT) AS bytes_written,
+       CAST({_round_sql('w.r', 'd.seconds_taken', 4)} AS DOUBLE) / 10000 AS rows_per_second,
+       CAST({_round_sql('w.b', 'd.seconds_taken', 4)} AS DOUBLE) / 10000 AS bytes_per_second
+FROM d JOIN w USING (schema_name, table_name) WHERE d.category = 'DUMP_DATA'
+"""
