@@ -138,5 +138,5 @@ def test_reading_dump_files_numbers_lines_per_file(spark):
     by_file = {}
     for r in lines.collect():
         by_file.setdefault(r["dump_path"].split("/")[-2], []).append((r["line_no"], r["line"]))
-    assert sorted(by_file["a"]) == [(i + 1, line) for i, line in enumerate(HAND_DUMP)]
-    assert sorted(by_file["b"]) == [(1, "one"), (2, "two\r")]
+    assert sorted(by_file["a"]) == [(i + 1, line.rstrip("\r")) for i, line in enumerate(HAND_DUMP)]
+    assert sorted(by_file["b"]) == [(1, "one"), (2, "two")]
