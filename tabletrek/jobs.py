@@ -443,3 +443,11 @@ def dump_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Per dumped table: dump time, rows and bytes written, and rates per second."""
     return reports.dump_throughput(_durations(spark, folder), tables.dump_manifests(spark, folder),
                                    tables.dump_lines(spark, folder))
+
+
+def preserve_target_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Each dumped table's definition (column types, primary key, indexes) and the
+    target DDL that recreates it before a load that keeps the definition."""
+    defs = dump_text.table_definitions(tables.dump_lines(spark, folder),
+                                       tables.dump_manifests(spark, folder))
+    return targets.definition_sql(defs)

@@ -94,7 +94,8 @@ HAND_DUMP = [
     "  `id` bigint(20) NOT NULL,\r",
     "  `note` varchar(64) DEFAULT NULL,\r",
     "  `amount` decimal(12,2) NOT NULL,\r",
-    "  PRIMARY KEY (`id`)\r",
+    "  PRIMARY KEY (`id`),\r",
+    "  UNIQUE KEY `by_note` (`note`,`amount`)\r",
     ") ENGINE=InnoDB DEFAULT CHARSET=utf8;\r",
     "LOCK TABLES `t` WRITE;\r",
     "INSERT INTO `t` VALUES (1,'it\\'s',1.50),(2,NULL,0x00FF),(3,'a),(b;c',-2.00);\r",
@@ -119,7 +120,7 @@ def test_profile_and_ddl_of_a_hand_written_dump(spark):
     lines = hand_lines(spark)
     prof = dump_text.statement_profile(lines).first().asDict()
     assert (prof["lines"], prof["blank_lines"], prof["comment_lines"], prof["ddl_lines"],
-            prof["insert_lines"], prof["other_lines"], prof["crlf"]) == (13, 0, 1, 3, 2, 7, True)
+            prof["insert_lines"], prof["other_lines"], prof["crlf"]) == (14, 0, 1, 3, 2, 8, True)
     cols = [(r["ordinal"], r["column_name"], r["sql_type"], r["nullable"])
             for r in dump_text.column_lines(lines).orderBy("ordinal").collect()]
     assert cols == [(1, "id", "bigint(20)", False), (2, "note", "varchar(64)", True),
@@ -140,3 +141,18 @@ def test_reading_dump_files_numbers_lines_per_file(spark):
         by_file.setdefault(r["dump_path"].split("/")[-2], []).append((r["line_no"], r["line"]))
     assert sorted(by_file["a"]) == [(i + 1, line.rstrip("\r")) for i, line in enumerate(HAND_DUMP)]
     assert sorted(by_file["b"]) == [(1, "one"), (2, "two")]
+
+
+def test_table_definition_and_target_ddl(spark):
+    from tabletrek.sources import targets
+    lines = hand_lines(spark)
+    manifests = spark.createDataFrame([(1, "shop", "t", "/dumps/shop/t.sql.gz")],
+                                      "manifest_id long, schema_name string, table_name string, "
+                                      "dump_path string")
+    row = targets.definition_sql(dump_text.table_definitions(lines, manifests)).first()
+    assert row["primary_key"] == ["id"]
+    assert [tuple(i) for i in row["indexes"]] == [("by_note", True, ["note", "amount"])]
+    assert row["statements"] == [
+        'CREATE TABLE "t" ("id" BIGINT NOT NULL, "note" VARCHAR(64), '
+        '"amount" DECIMAL(12,2) NOT NULL, PRIMARY KEY ("id"))',
+        'CREATE UNIQUE INDEX "t_by_note" ON "t" ("note", "amount")']
