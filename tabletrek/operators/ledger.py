@@ -114,9 +114,12 @@ def status_mark_error(status: DataFrame, failures: DataFrame) -> DataFrame:
     return apply_patches(status, patches)
 
 
-def append_events(log: DataFrame, events: DataFrame, clock: str = "clock",
+def append_events(log: DataFrame | None, events: DataFrame, clock: str = "clock",
                   position: str = "position", top_id: int | None = None) -> DataFrame:
-    """New log rows: id = highest existing id + batch position, created = clock to the second."""
+    """New log rows: id = highest existing id + batch position, created = clock to the second.
+
+    The highest id is read from ``log`` unless the caller already knows it (``top_id``).
+    """
     top = (F.lit(top_id).cast("long") if top_id is not None else
            log.select(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar())
     return events.select(
