@@ -53,6 +53,9 @@ def export_csv(df: DataFrame, path: str, codec: str = "gzip") -> int:
     Returns the number of rows written, observed during the write.
     """
     check_encodable(df.schema)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
     obs = Observation("csv_rows")
     out = _to_text(df).observe(obs, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").options(**WRITE_OPTIONS).option("compression", codec) \
