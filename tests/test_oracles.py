@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, scale_dir
+from ledger_oracle import assert_same_rows, scale_dir
 from tabletrek import jobs
 from tabletrek.operators import durations, ledger, models, reports, status_views, timeline
 from tabletrek.sources import catalog, dump_text
