@@ -210,7 +210,7 @@ def staged_file_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def _store_from(spark: SparkSession, folder: str, job: str) -> LedgerStore:
     """A fresh stored ledger in the work area, loaded from the folder's exports."""
-    store = LedgerStore(spark, work_dir(spark, job))
+    store = LedgerStore(spark, work_dir(spark, job), fresh=True)
     store.append_status(tables.table_status(spark, folder))
     store.load_log(tables.event_log(spark, folder))
     return store
@@ -241,7 +241,7 @@ def status_change_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Default status rows appended for catalog base tables that had none."""
-    store = LedgerStore(spark, work_dir(spark, "status_seed"))
+    store = LedgerStore(spark, work_dir(spark, "status_seed"), fresh=True)
     store.append_status(tables.table_status(spark, folder))
     catalog = tables.source_catalog(spark, folder)
     new_rows = ledger.status_seed(catalog, store.base_status())
@@ -352,7 +352,7 @@ def _payloads(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact row count of every source table, recorded in status with DUMP_COUNT events."""
-    store = LedgerStore(spark, work_dir(spark, "table_row_counts"))
+    store = LedgerStore(spark, work_dir(spark, "table_row_counts"), fresh=True)
     return moves.count_tables(store, SOURCE_SCHEMA, _payloads(spark, folder, COUNTED_TABLES))
 
 
@@ -395,7 +395,7 @@ MIGRATED_TABLES = DUMPED_TABLES + ("embeddings",)
 def dump_database(spark: SparkSession, folder: str) -> DataFrame:
     """Seed, count and dump the source tables, smallest first; one manifest per table."""
     root = work_dir(spark, "dump_database")
-    store = LedgerStore(spark, f"{root}/ledger")
+    store = LedgerStore(spark, f"{root}/ledger", fresh=True)
     return moves.dump_database(store, SOURCE_SCHEMA, _payloads(spark, folder, DUMPED_TABLES),
                                f"{root}/dumps")
 
@@ -425,7 +425,7 @@ def import_dumps(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
     """Move the source tables end to end and report each table's final status."""
     root = work_dir(spark, "migrate_database")
-    store = LedgerStore(spark, f"{root}/ledger")
+    store = LedgerStore(spark, f"{root}/ledger", fresh=True)
     target = targets.ParquetTarget(spark, f"{root}/target")
     return moves.migrate_database(store, SOURCE_SCHEMA, _payloads(spark, folder, MIGRATED_TABLES),
                                   f"{root}/dumps", f"{root}/staging", target, f"{root}/work")
@@ -434,7 +434,7 @@ def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
 def source_snapshot_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Count and dump the source tables from one snapshot; counts and dumps agree."""
     root = work_dir(spark, "source_snapshot_consistency")
-    store = LedgerStore(spark, f"{root}/ledger")
+    store = LedgerStore(spark, f"{root}/ledger", fresh=True)
     return moves.snapshot_dump(store, SOURCE_SCHEMA, _payloads(spark, folder, DUMPED_TABLES),
                                f"{root}/snapshot", f"{root}/dumps")
 
