@@ -4,10 +4,9 @@ For each key the step starts at the earliest START and ends at the earliest
 END at or after that start; a key without such an END is unfinished and gives
 no row. Repeated events change nothing because only minima are taken.
 
-Plan: one aggregation gives each key's start and its number of ENDs (combined
-map-side, so skew-safe). ENDs are then joined to their key's start. Keys with
-very many ENDs (a table re-transferred in chunks) are salted so their ENDs are
-spread over many tasks; the hot-key list is broadcast under a proven bound
+Plan: one aggregation gives each key's start (combined map-side, so skew-safe).
+ENDs are then joined to their key's start. A key may have very many ENDs (a
+table re-transferred in chunks), so each key's are spread over several tasks
 (see :mod:`tabletrek.operators.skew`). After the range filter, a second
 aggregation keeps the earliest END per key, again combined map-side.
 """
@@ -19,13 +18,12 @@ from pyspark.sql import functions as F
 
 from tabletrek.functions.names import is_blank
 from tabletrek.functions.timefmt import elapsed_micros, micros_to_time, sec_to_time
-from tabletrek.operators.skew import HOT_KEY_ROWS, SALT_BUCKETS, salt_large_side, salt_small_side
+from tabletrek.operators.skew import SALT_BUCKETS, salt_large_side, salt_small_side
 
 EVENT_KEY = ["schema_name", "table_name", "category"]
 
 
 def pair_events(log: DataFrame, run_level: bool = False,
-                hot_key_rows: int = HOT_KEY_ROWS,
                 salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Durations of table steps, or of run-level steps when ``run_level``.
 
@@ -42,17 +40,11 @@ def pair_events(log: DataFrame, run_level: bool = False,
 
     is_start = F.col("action") == "START"
     is_end = F.col("action") == "END"
-    stats = events.groupBy(*EVENT_KEY).agg(
-        F.min(F.when(is_start, F.col("created"))).alias("start_time"),
-        F.count(F.when(is_end, F.lit(1))).alias("_ends"))
-
-    hot = stats.filter(F.col("_ends") > hot_key_rows).select(*EVENT_KEY)
-    starts = salt_small_side(
-        stats.filter(F.col("start_time").isNotNull() & (F.col("_ends") > 0)),
-        F.col("_ends") > hot_key_rows, salt_buckets).drop("_ends")
+    starts = events.filter(is_start).groupBy(*EVENT_KEY).agg(F.min("created").alias("start_time"))
+    starts = salt_small_side(starts, salt_buckets)
     ends = salt_large_side(
         events.filter(is_end).select(*EVENT_KEY, F.col("created").alias("_end"), "id"),
-        hot, EVENT_KEY, ["id", "_end"], salt_buckets)
+        ["id", "_end"], salt_buckets)
 
     paired = (starts.join(ends, EVENT_KEY + ["_salt"])
               .filter(F.col("_end") >= F.col("start_time"))

@@ -3,44 +3,27 @@
 The ledger's event log is skewed: one table re-transferred in chunks can own a
 large share of all events. Aggregations are safe (Spark combines map-side), but
 a join that has to ship every row of a key to one reducer is not. These helpers
-split the rows of hot keys over ``buckets`` salt values on the large side and
-replicate only those keys on the small side.
-
-The hot-key list is broadcast. Its size is bounded: a key is hot only when it
-has more than ``threshold`` rows, so there are at most ``rows / threshold`` of
-them, a few thousand even for tens of billions of events.
+spread the rows of every key over a fixed number of salts on the large side and
+repeat the small side's rows once per salt.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows per key above which a key's rows are spread over several tasks.
-HOT_KEY_ROWS = 1_000_000
-# Number of salt values a hot key is spread over.
-SALT_BUCKETS = 32
-
+# Number of salt values every key is spread over.
+SALT_BUCKETS = 16
 
-def salt_large_side(rows: DataFrame, hot_keys: DataFrame, keys: Sequence[str],
-                    salt_source: Sequence[str], buckets: int = SALT_BUCKETS,
-                    salt_col: str = "_salt") -> DataFrame:
-    """Tag each row with a salt: 0 for ordinary keys, 0..buckets-1 for hot ones.
 
-    The salt is a hash of ``salt_source`` columns, so it is deterministic and a
-    re-run task after an executor loss puts every row in the same bucket.
-    """
-    flagged = rows.join(F.broadcast(hot_keys.select(*keys).withColumn("_hot", F.lit(True))),
-                        list(keys), "left")
-    salt = F.when(F.col("_hot"),
-                  F.pmod(F.xxhash64(*[F.col(c) for c in salt_source]), F.lit(buckets)))
-    return flagged.withColumn(salt_col, F.coalesce(salt, F.lit(0)).cast("int")).drop("_hot")
+def salt_large_side(rows: DataFrame, salt_source: Sequence[str],
+                    buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Add ``_salt``, a hash of ``salt_source``: a task that is run again deals rows out alike."""
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*salt_source), F.lit(buckets)).cast("int"))
 
 
-def salt_small_side(rows: DataFrame, is_hot: Column, buckets: int = SALT_BUCKETS,
-                    salt_col: str = "_salt") -> DataFrame:
-    """Replicate the rows of hot keys once per salt value; others get salt 0."""
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return rows.withColumn(salt_col, F.explode(salts))
+def salt_small_side(rows: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Repeat each row once per salt value."""
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))

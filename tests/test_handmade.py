@@ -44,7 +44,7 @@ def test_run_level_pairs(ledger):
 
 def test_hot_key_salting_gives_the_same_pairs(ledger):
     _, log, durations = ledger
-    salted = dur.table_durations(log, hot_key_rows=0, salt_buckets=4)
+    salted = dur.table_durations(log, salt_buckets=4)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, durations.collect()))
 
 

@@ -63,12 +63,11 @@ def _brute_force(rows):
 def test_salted_pairing_matches_brute_force(spark):
     log, rows = _generated_log(spark)
     want = _brute_force(rows)
-    for threshold, buckets in ((1_000_000, 32), (10, 8), (0, 3)):
+    for buckets in (1, 3, 32):
         got = {(r["schema_name"], r["table_name"], r["category"]):
                (r["start_time"], r["end_time"], r["seconds_taken"])
-               for r in dur.table_durations(log.repartition(6), hot_key_rows=threshold,
-                                            salt_buckets=buckets).collect()}
-        assert got == want, (threshold, buckets)
+               for r in dur.table_durations(log.repartition(6), salt_buckets=buckets).collect()}
+        assert got == want, buckets
 
 
 def test_number_rows_is_dense_and_ordered(spark):
