@@ -24,7 +24,7 @@ def like_to_regex(pattern: str) -> str:
             parts.append(".*")
         else:
             parts.append(re.escape(ch) if ch.isascii() else ch)
-    return "(?s)^" + "".join(parts) + "$"
+    return "(?s)^" + "".join(parts) + r"\z"
 
 
 def name_like(name, patterns: Iterable[str]) -> Column:

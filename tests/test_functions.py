@@ -79,5 +79,5 @@ def test_like_patterns_are_case_sensitive_with_literal_backslash(spark):
     assert match("tmp%") == ["tmp_import_%"]
     assert match("line%") == ["line\nbreak"]
     assert match() == []
-    assert names.like_to_regex("a.b") == "(?s)^a\\.b$"
+    assert names.like_to_regex("a.b") == "(?s)^a\\.b\\z"
     assert df.filter(F.col("t").rlike(names.like_to_regex("ä_"))).count() == 0
