@@ -61,7 +61,10 @@ def retry_failed_tables(store: LedgerStore) -> DataFrame:
     # Materialise before patching: the plan reads the status it is about to change.
     ensure_checkpoint_dir(store.spark)
     retries = ops.retry_failed(status).checkpoint(eager=True)
-    per_key = retries.groupBy(*KEY).agg(F.min("retry_stage").alias("retry_stage"))
+    # Of several rows of one key, the earliest stage counts; names don't sort by stage.
+    stages = F.array(*map(F.lit, ("DUMP", "UPLOAD", "IMPORT")))
+    first = F.min(F.array_position(stages, F.col("retry_stage")).cast("int"))
+    per_key = retries.groupBy(*KEY).agg(F.element_at(stages, first).alias("retry_stage"))
     events = per_key.select(
         *KEY, F.lit("RETRY").alias("category"),
         F.explode(F.array(F.lit("START"), F.lit("END"))).alias("action"),

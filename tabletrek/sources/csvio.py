@@ -47,15 +47,15 @@ def _text_schema(schema: T.StructType) -> T.StructType:
         f.dataType, T.BinaryType) else f.dataType) for f in schema.fields])
 
 
-def export_csv(df: DataFrame, path: str, codec: str = "gzip") -> int:
+def export_csv(df: DataFrame, path: str, codec: str = "gzip", partitions: int | None = None) -> int:
     """Write ``df`` as CSV under ``path/data`` and its schema under ``path/_schema``.
 
-    Returns the number of rows written, observed during the write.
+    Returns the number of rows written, observed during the write. ``partitions``
+    spreads the rows over so many tasks and part files first.
     """
     check_encodable(df.schema)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
+    if partitions:
+        df = df.repartition(partitions)
     obs = Observation("csv_rows")
     out = _to_text(df).observe(obs, F.count(F.lit(1)).alias("rows"))
     out.write.mode("overwrite").options(**WRITE_OPTIONS).option("compression", codec) \
