@@ -116,7 +116,7 @@ def fit(docs: DataFrame, labels: DataFrame, k: int = 15, examples: int = 4000, m
         return pa.array(list(rows), pa.list_(pa.float32()))
 
     found = sorted(texts.select("doc_id", "toxic", dense("text").alias("v")).collect(), key=lambda r: (str(r.doc_id), r.v))
-    vectors = np.array([r.v for r in found], dtype=np.float32).reshape(-1, len(vocabulary))
+    vectors = np.array([r.v for r in found], dtype=np.float32).reshape(len(found), len(vocabulary))
     # Alike examples side by side make the blocks' bounds tight.
     order = np.lexsort((vectors.argmax(axis=1), vectors.max(axis=1) > 0)) if len(vocabulary) and len(found) else np.arange(len(found))
     found = [found[i] for i in order]
