@@ -20,18 +20,24 @@ from tabletrek.llm import bpe
 
 #: Pieces that a worker's cache holds at most; it starts anew when full.
 CACHED = 400_000
+#: Groups of tasks whose sketches are merged before they meet in one task.
+MEETINGS = 32
 
 
 def frequent_pieces(docs: DataFrame, path: str, size: int = 10_000) -> dict[str, float]:
     """Token counts of about the ``size`` most frequent pieces of all texts.
 
     Each task sums its pieces up in a sketch of fixed size, and only sketches
-    meet. What the table holds affects speed alone, never a count.
+    meet: first within ``MEETINGS`` groups of tasks, then those groups' sums. What
+    the table holds affects speed alone, never a count.
     """
-    pieces = docs.select(F.explode(F.split("text", " ")).alias("piece"))
-    top = pieces.select(F.call_function("approx_top_k", "piece", F.lit(size), F.lit(4 * size)).alias("top")).first().top
+    tracked = F.lit(4 * size)
+    pieces = docs.select(F.explode(F.split("text", " ")).alias("piece"), (F.spark_partition_id() % MEETINGS).alias("meeting"))
+    sums = pieces.groupBy("meeting").agg(F.call_function("approx_top_k_accumulate", "piece", tracked).alias("sum"))
+    whole = sums.groupBy(F.lit("all")).agg(F.call_function("approx_top_k_combine", "sum", tracked).alias("sum"))
+    top = whole.select(F.call_function("approx_top_k_estimate", "sum", F.lit(size)).alias("top")).first()
     encoding = bpe.load(path)
-    return {row.item: piece_tokens(encoding, row.item) for row in top or ()}
+    return {row.item: piece_tokens(encoding, row.item) for row in (top.top if top else ())}
 
 
 def piece_tokens(encoding: tiktoken.Encoding, piece: str) -> float:
