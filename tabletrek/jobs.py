@@ -303,6 +303,11 @@ def stage_concurrency_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return timeline.stage_concurrency_timeline(_durations(spark, folder))
 
 
+def stage_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema and minute, how many tables were waiting for upload and for import."""
+    return timeline.stage_backlog(tables.event_log(spark, folder))
+
+
 def idle_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per schema, idle periods of more than five minutes between imports."""
     return timeline.idle_gaps(_durations(spark, folder))
@@ -401,9 +406,13 @@ def dump_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dump_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dump file with a manifest copied to the staging area, line for line."""
-    staged = moves.stage_dumps(tables.dump_lines(spark, folder), tables.dump_manifests(spark, folder),
-                               work_dir(spark, "dump_stage") + "/staging")
+    """Every dump file with a manifest copied to the staging area, line for line.
+
+    Manifests without a file are listed in ``absent_files`` beside the staging area.
+    """
+    lines, manifests, root = tables.dump_lines(spark, folder), tables.dump_manifests(spark, folder), work_dir(spark, "dump_stage")
+    moves.absent_files(manifests, lines).write.parquet(f"{root}/absent_files")
+    staged = moves.stage_dumps(lines, manifests, f"{root}/staging")
     return staged.select("manifest_id", "staged_path", "line_count")
 
 

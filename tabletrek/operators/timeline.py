@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabletrek.functions.names import is_blank
 from tabletrek.functions.timefmt import elapsed_micros
 
 STAGES = ("DUMP_DATA", "UPLOAD_DATA", "IMPORT_DATA")
@@ -70,7 +71,54 @@ def idle_gaps(durations: DataFrame, min_gap_seconds: int = 300) -> DataFrame:
                     (gap_us / F.lit(1_000_000)).cast("long").alias("gap_seconds")))
 
 
+def stage_backlog(log: DataFrame) -> DataFrame:
+    """Per schema and minute: tables dumped but not yet uploading, and uploaded but not yet importing.
+
+    A table waits from the end of one stage until the next one starts, at or
+    after it. Each minute shows how things stand at its end, up to the log's last
+    minute; minutes in which nothing waits have no row. Events become one row per
+    table and minute first, then changes per schema and minute, so the windows
+    run over minutes, however many events or tables there are.
+    """
+    minute = F.date_trunc("minute", "created").cast("timestamp_ntz")
+    last = log.agg(F.max(minute)).scalar()
+    latest = lambda category, action: F.max(F.when((F.col("category") == category) & (F.col("action") == action), F.col("created")))
+    per_minute = log.filter(~is_blank("table_name") & F.col("created").isNotNull()).groupBy("schema_name", "table_name", minute.alias("minute")).agg(
+        latest("DUMP_DATA", "END").alias("dumped"), latest("UPLOAD_DATA", "START").alias("uploading"),
+        latest("UPLOAD_DATA", "END").alias("uploaded"), latest("IMPORT_DATA", "START").alias("importing"))
+    of_table = Window.partitionBy("schema_name", "table_name").orderBy("minute")
+    so_far = lambda c: F.max(c).over(of_table.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    waits = lambda done, begun: (so_far(done).isNotNull() & F.coalesce(so_far(begun) < so_far(done), F.lit(True))).cast("long")
+    states = per_minute.select("schema_name", "table_name", "minute", waits("dumped", "uploading").alias("upload"), waits("uploaded", "importing").alias("import"))
+    change = lambda c: F.col(c) - F.lag(c, 1, 0).over(of_table)
+    changes = states.select("schema_name", "minute", change("upload").alias("upload"), change("import").alias("import"))
+    of_schema = Window.partitionBy("schema_name").orderBy("minute")
+    total = lambda c: F.sum(c).over(of_schema.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    levels = changes.groupBy("schema_name", "minute").agg(F.sum("upload").alias("upload"), F.sum("import").alias("import")).select(
+        "schema_name", "minute", total("upload").alias("waiting_upload"), total("import").alias("waiting_import"),
+        F.coalesce(F.lead("minute").over(of_schema) - _one_minute(), last).alias("until"))
+    return levels.filter("waiting_upload > 0 or waiting_import > 0").select(
+        "schema_name", F.explode(F.sequence("minute", "until", _one_minute())).alias("minute_start"), "waiting_upload", "waiting_import")
+
+
 # DuckDB statements (brute force) over the event_log view.
+STAGE_BACKLOG_SQL = """
+WITH g AS (SELECT unnest(generate_series(min(date_trunc('minute', created)), max(date_trunc('minute', created)),
+                                         INTERVAL 1 MINUTE)) AS minute_start FROM event_log),
+s AS (SELECT minute_start, schema_name, table_name,
+        max(created) FILTER (category = 'DUMP_DATA' AND action = 'END') AS de,
+        max(created) FILTER (category = 'UPLOAD_DATA' AND action = 'START') AS us,
+        max(created) FILTER (category = 'UPLOAD_DATA' AND action = 'END') AS ue,
+        max(created) FILTER (category = 'IMPORT_DATA' AND action = 'START') AS ist
+      FROM g JOIN event_log ON created < minute_start + INTERVAL 1 MINUTE
+      WHERE trim(table_name, ' ') <> '' GROUP BY ALL)
+SELECT schema_name, minute_start,
+       count(*) FILTER (de IS NOT NULL AND (us IS NULL OR us < de)) AS waiting_upload,
+       count(*) FILTER (ue IS NOT NULL AND (ist IS NULL OR ist < ue)) AS waiting_import
+FROM s GROUP BY ALL HAVING waiting_upload > 0 OR waiting_import > 0
+"""
+
+
 def _with_durations(body: str) -> str:
     from tabletrek.operators.durations import TABLE_DURATIONS_SQL
     return f"WITH d AS ({TABLE_DURATIONS_SQL})\n{body}"

@@ -54,7 +54,8 @@ def retry_failed_tables(store: LedgerStore) -> DataFrame:
     """Put failed tables back at the stage where they failed.
 
     Appends one patch per failed key (clearing error, in-progress flags and the
-    done flags from the retry stage on) and logs a START/END pair per retry.
+    done flags from the retry stage on) and logs an event per retry: an END of
+    the stage, for the table, which no report takes for a step.
     Returns the retried rows as they were before the patch.
     """
     status = store.status()
@@ -66,9 +67,8 @@ def retry_failed_tables(store: LedgerStore) -> DataFrame:
     first = F.min(F.array_position(stages, F.col("retry_stage")).cast("int"))
     per_key = retries.groupBy(*KEY).agg(F.element_at(stages, first).alias("retry_stage"))
     events = per_key.select(
-        *KEY, F.lit("RETRY").alias("category"),
-        F.explode(F.array(F.lit("START"), F.lit("END"))).alias("action"),
-        F.concat(F.lit("Retry from "), F.col("retry_stage")).alias("message"))
+        *KEY, F.col("retry_stage").alias("category"), F.lit("END").alias("action"),
+        F.lit("put back after a failure").alias("message"))
     _log_batch(store, events, patches=ops.retry_patches(per_key))
     return retries
 

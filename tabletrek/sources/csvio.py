@@ -85,16 +85,30 @@ def import_csv(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return raw.select(*cols)
 
 
+def differing_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Rows that one side has more often than the other: the columns, ``missing`` and ``extra`` copies.
+
+    Rows are equal if all their columns are (null equals null, NaN equals NaN).
+    """
+    return _counted(source, copy).filter("_s <> _c").select(
+        *source.columns, F.greatest(F.col("_s") - F.col("_c"), F.lit(0)).alias("missing"), F.greatest(F.col("_c") - F.col("_s"), F.lit(0)).alias("extra"))
+
+
+def _counted(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """Each distinct row with its number in the source (``_s``) and in the copy (``_c``)."""
+    cols = source.columns
+    tagged = (source.select(*cols, F.lit(1).alias("_src"), F.lit(0).alias("_cpy"))
+              .unionByName(copy.select(*cols, F.lit(0).alias("_src"), F.lit(1).alias("_cpy"))))
+    return tagged.groupBy(*cols).agg(F.sum("_src").alias("_s"), F.sum("_cpy").alias("_c"))
+
+
 def compare_multisets(source: DataFrame, copy: DataFrame) -> DataFrame:
     """One row: rows in the copy, source rows missing from it, extra copy rows.
 
     Rows are grouped by all their columns (null equals null) with a count from
     each side, so the differences count multiplicity in one shuffle.
     """
-    cols = source.columns
-    tagged = (source.select(*cols, F.lit(1).alias("_src"), F.lit(0).alias("_cpy"))
-              .unionByName(copy.select(*cols, F.lit(0).alias("_src"), F.lit(1).alias("_cpy"))))
-    per_row = tagged.groupBy(*cols).agg(F.sum("_src").alias("_s"), F.sum("_cpy").alias("_c"))
+    per_row = _counted(source, copy)
     return per_row.agg(
         F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("rows_read"),
         F.coalesce(F.sum(F.greatest(F.col("_s") - F.col("_c"), F.lit(0))), F.lit(0))

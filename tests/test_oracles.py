@@ -55,6 +55,7 @@ CASES = {
     "dump_statement_profile": dump_text.DUMP_STATEMENT_PROFILE_SQL,
     "dump_schema_extract": dump_text.DUMP_SCHEMA_EXTRACT_SQL,
     "truncated_dump_check": dump_text.TRUNCATED_DUMP_CHECK_SQL,
+    "stage_backlog": timeline.STAGE_BACKLOG_SQL,
     "stage_concurrency_timeline": timeline.STAGE_CONCURRENCY_TIMELINE_SQL,
     "idle_gaps": timeline.IDLE_GAPS_SQL,
     "import_time_model": models.IMPORT_TIME_MODEL_SQL,

@@ -73,7 +73,7 @@ def test_schemas_in_one_ledger_do_not_touch_each_other(spark, place):
     other = store.status().filter("schema_name = 'other'").first()
     assert (other["error"], other["uploaded"]) == ("N", "N")
     staged = {r[0] for r in spark.read.text(f"{root}/staging/src").select(F.col("dump")).distinct().collect()}
-    assert staged == {"a", "late"}
+    assert sorted(name.rsplit("-", 1)[0] for name in staged) == ["a", "late"]
 
 
 def test_databases_without_rows_or_without_a_dumpable_table(spark, place):
