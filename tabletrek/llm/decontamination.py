@@ -3,8 +3,8 @@
 A seed mask picks some words of a window and ignores the others. Windows of a
 benchmark item and of a document that agree in the picked words hash alike, even
 if ignored ones were replaced. Hits with the same shift between item and document
-span one overlap, which is then verified word by word and may have replaced words
-anywhere.
+belong to one overlap. There the whole item is laid beside the document and compared
+word by word, so an overlap may have replaced words anywhere.
 
 Everything runs as built-in expressions. Only hashes meet in the join, and only
 texts with a wide enough overlap are looked at again.
@@ -58,15 +58,22 @@ def seed_windows(texts: DataFrame) -> DataFrame:
     return rows.filter("seed is not null").select(*rest, "n_words", "seed", at.alias("at"), width.alias("width"))
 
 
+def most_in_a_stretch(same: Column, width: Column) -> Column:
+    """The most true values among any ``width`` in a row of an array of booleans."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(same) - width, F.lit(0)))
+    return F.array_max(F.transform(starts, lambda i: F.size(F.filter(F.slice(same, i + 1, width), lambda s: s))))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, similarity: float = 0.8) -> DataFrame:
     """Benchmark items that occur in documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item leaks into a document if ``stretch`` of its words in a row
     (all of them if it is shorter) stand there with at least the given share
-    equal, place by place. Case, punctuation and spacing don't count. Returns one
-    row per pair: ``doc_id``, ``text_hash``, ``item_id``, ``similarity`` of its
-    best overlap and ``first_word``, where in the document the first one begins.
+    equal, place by place, and matching windows span half of them. Case,
+    punctuation and spacing don't count. Returns one row per pair: ``doc_id``,
+    ``text_hash``, ``item_id``, ``similarity`` of its best stretch and
+    ``first_word``, where in the document its first matching window begins.
 
     Items of fewer words than a mask picks can't be told from common phrases and
     are never found. Null and empty texts hold nothing. Repeated rows give one
@@ -80,13 +87,15 @@ def leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, similarity:
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     needed = F.least(F.lit(stretch), F.col("item_words"))
     overlaps = hits.groupBy(*key, "item_id", "item_words", shift).agg(F.min("item_at").alias("first"), F.max(F.col("item_at") + F.col("item_width")).alias("last"))
-    overlaps = cut(overlaps.filter(F.col("last") - F.col("first") >= similarity * needed))
+    overlaps = cut(overlaps.filter(F.col("last") - F.col("first") >= needed / 2))
     same_text = F.col("o.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("o.text_hash") == F.col("t.text_hash"))
     both = texts.alias("t").join(sized(overlaps).alias("o"), same_text).join(items.alias("i"), F.col("o.item_id").eqNullSafe(F.col("i.item_id")) & (F.size("i.words") == F.col("item_words")))
-    width = F.col("last") - F.col("first")
-    there = F.slice(hashed_words(F.col("t.text")), F.col("shift") + F.col("first") + 1, width)
-    equal = F.size(F.filter(F.zip_with(there, F.slice("i.words", F.col("first") + 1, width), lambda a, b: a == b), lambda same: same))
-    checked = both.select("o.doc_id", "o.text_hash", "o.item_id", (F.col("shift") + F.col("first")).alias("first_word"), (equal / F.greatest(width, needed)).alias("similarity"))
+    # The item's words before the document's first one have no counterpart.
+    outside = F.greatest(-F.col("shift"), F.lit(0))
+    there = F.slice(hashed_words(F.col("t.text")), F.greatest(F.col("shift"), F.lit(0)) + 1, F.col("item_words") - outside)
+    same = F.zip_with(there, F.slice("i.words", outside + 1, F.size(there)), lambda a, b: a == b)
+    checked = both.select("o.doc_id", "o.text_hash", "o.item_id", (F.col("shift") + F.col("first")).alias("first_word"), needed.alias("needed"), same.alias("same"))
+    checked = checked.withColumn("similarity", most_in_a_stretch(F.col("same"), F.col("needed")) / F.col("needed"))
     return checked.filter(F.col("similarity") >= similarity).groupBy(*key, "item_id").agg(F.max("similarity").alias("similarity"), F.min("first_word").alias("first_word"))
 
 
