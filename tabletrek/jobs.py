@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrek.operators import durations as dur
-from tabletrek.operators import models, reports, timeline
+from tabletrek.operators import forecast, models, reports, timeline
 from tabletrek.operators import status_views as sv
 from tabletrek import schemas
 from tabletrek.operators import ledger
 from tabletrek.plans import ledger_jobs, moves
 from tabletrek.plans.ledger_store import LedgerStore
 from tabletrek.session import work_dir
-from tabletrek.sources import catalog, csvio, dump_text, sqldump, tables, targets
+from tabletrek.sources import catalog, csvio, dump_text, load_risks, sqldump, tables, targets
 
 
 def table_durations(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,6 +296,11 @@ def truncated_dump_check(spark: SparkSession, folder: str) -> DataFrame:
                                           tables.dump_lines(spark, folder))
 
 
+def dump_load_risks(spark: SparkSession, folder: str) -> DataFrame:
+    """Values in all dumps that the target would refuse or change, by file and column."""
+    return load_risks.dump_load_risks(tables.dump_lines(spark, folder), tables.dump_manifests(spark, folder))
+
+
 # --- time lines and models ----------------------------------------------------------
 
 def stage_concurrency_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,6 +333,11 @@ def import_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return models.import_outliers(_durations(spark, folder), tables.table_status(spark, folder))
 
 
+def parallel_import_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schema: how long its imports would have taken with 1, 2, 4 or 8 at once."""
+    return forecast.parallel_import_forecast(_durations(spark, folder), tables.table_status(spark, folder))
+
+
 # --- catalog --------------------------------------------------------------------------
 
 def catalog_scan(spark: SparkSession, folder: str) -> DataFrame:

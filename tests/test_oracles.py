@@ -7,7 +7,7 @@ import pytest
 from ledger_oracle import assert_same_rows, scale_dir
 from tabletrek import jobs
 from tabletrek.operators import durations, ledger, models, reports, status_views, timeline
-from tabletrek.sources import catalog, dump_text
+from tabletrek.sources import catalog, dump_text, load_risks
 
 CASES = {
     "table_durations": durations.TABLE_DURATIONS_SQL,
@@ -55,6 +55,7 @@ CASES = {
     "dump_statement_profile": dump_text.DUMP_STATEMENT_PROFILE_SQL,
     "dump_schema_extract": dump_text.DUMP_SCHEMA_EXTRACT_SQL,
     "truncated_dump_check": dump_text.TRUNCATED_DUMP_CHECK_SQL,
+    "dump_load_risks": load_risks.DUMP_LOAD_RISKS_SQL,
     "stage_backlog": timeline.STAGE_BACKLOG_SQL,
     "stage_concurrency_timeline": timeline.STAGE_CONCURRENCY_TIMELINE_SQL,
     "idle_gaps": timeline.IDLE_GAPS_SQL,
