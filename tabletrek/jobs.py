@@ -451,11 +451,11 @@ def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_snapshot_consistency(spark: SparkSession, folder: str) -> DataFrame:
-    """Count and dump the source tables from one snapshot; counts and dumps agree."""
+    """Count, dump and load the source tables from one snapshot, and compare the three."""
     root = work_dir(spark, "source_snapshot_consistency")
     store = LedgerStore(spark, f"{root}/ledger", fresh=True)
-    return moves.snapshot_dump(store, SOURCE_SCHEMA, _payloads(spark, folder, DUMPED_TABLES),
-                               f"{root}/snapshot", f"{root}/dumps")
+    return moves.snapshot_move(store, SOURCE_SCHEMA, _payloads(spark, folder, DUMPED_TABLES), f"{root}/dumps",
+                               f"{root}/staging", targets.ParquetTarget(spark, f"{root}/target"), f"{root}/work")
 
 
 def dump_throughput(spark: SparkSession, folder: str) -> DataFrame:

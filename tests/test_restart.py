@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tabletrek.plans import moves
+from tabletrek.plans import moves, side_by_side
 from tabletrek.plans.ledger_store import LedgerStore
 from tabletrek.sources import dump_text, sqldump, targets
 
@@ -129,3 +129,31 @@ def test_names_with_a_trailing_line_feed_are_other_names(spark):
     from tabletrek.functions.names import name_like
     df = spark.createDataFrame([("abc",), ("abc\n",)], "t string")
     assert [r[0] for r in df.filter(name_like("t", ["abc"])).collect()] == ["abc"]
+
+
+def test_stages_side_by_side_flag_a_bad_table_and_finish_the_others(spark, place):
+    root, store, target, _ = place
+    sources = {"small": spark.range(3), "map": spark.sql("select map(1, 2) as m"), "large": spark.range(9)}
+    finish = lambda: {tuple(r) for r in side_by_side.finish_move(store, "src", sources, f"{root}/dumps", f"{root}/staging", target).collect()}
+    bad = ("map", 0, False, False, False, "N", "Y")
+    assert finish() == {("small", 3, True, True, True, "Y", "N"), ("large", 9, True, True, True, "Y", "N"), bad}
+    assert finish() == {("small", 3, False, False, False, "Y", "N"), ("large", 9, False, False, False, "Y", "N"), bad}
+    events = [(r["id"], r["table_name"], r["category"], r["action"]) for r in store.log().orderBy("id").collect()]
+    assert len({e[0] for e in events}) == len(events)
+    assert [e[1] for e in events if e[2:] == ("IMPORT_DATA", "END")] == ["small", "large"]
+
+
+def test_a_snapshot_leaves_out_rows_added_during_the_move(spark, place):
+    root, store, target, _ = place
+    for name in ("a", "b"):
+        spark.range(4).write.parquet(f"{root}/source/{name}")
+    sources = {name: spark.read.parquet(f"{root}/source/{name}") for name in ("a", "b")}
+
+    class Busy(LedgerStore):
+        def log_events(self, *args, **kwargs):
+            spark.range(2).write.mode("append").parquet(f"{root}/source/b")
+            super().log_events(*args, **kwargs)
+
+    report = moves.snapshot_move(Busy(spark, f"{root}/ledger"), "src", sources, f"{root}/dumps", f"{root}/staging", target, f"{root}/work")
+    assert {tuple(r) for r in report.collect()} == {("src", "a", 4, 4, 4, True), ("src", "b", 4, 4, 4, True)}
+    assert spark.read.parquet(f"{root}/source/b").count() > 4
