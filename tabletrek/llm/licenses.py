@@ -1,12 +1,14 @@
 """Licence recognition by sequences of known sentences.
 
-A text's sentences are normalised and looked up among the sentences of known
-licences. A licence is recognised where its sentences stand in order.
+A known sentence is found where its words stand from the beginning of a line or
+sentence to the end of one, whatever marks and line breaks are between them. A
+licence is recognised where its sentences stand in order.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -49,8 +51,13 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
 )
 
-#: Sentences end at an empty line, or at one of these marks before a blank.
-SENTENCE_END = re.compile(r"(?<=[.:;])\s+|\n\s*\n")
+#: Lines and sentences end at a line break, or at one of these marks before a blank.
+SENTENCE_END = re.compile(r"(?<=[.:;)])\s+|\n")
+#: Holders' names in the middle of a known sentence, and what stands there in it.
+HOLDERS = re.compile(r"\bneither\W+the\W+names?\W+of\b.{1,300}?\bnor\W+the\W+names\W+of\W+\w+\W+contributors\b", re.S)
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+#: Most licences hold one of these words, so texts without any are done.
+HINTS = re.compile("licen[sc]e|permission|permitted|copyright|redistribut|free software|warranty|public domain", re.I)
 
 
 def normalised(sentence: str) -> str:
@@ -63,20 +70,34 @@ class SentenceRules:
 
     def __init__(self, sentences: dict[str, str], rules: tuple[tuple[str, tuple[str, ...]], ...]) -> None:
         self.known = {normalised(s): name for name, s in sentences.items()}
-        self.longest = max(map(len, sentences.values()), default=0) * 2
+        self.sorted = sorted(self.known)
         self.rules = rules
-        # Every known sentence holds one of these words, so texts without any are done.
-        self.hints = re.compile("licen[sc]e|permission|permitted|copyright|redistribut|free software|warranty", re.I)
+        self.hints = HINTS if all(any(HINTS.search(sentences[n]) for n in names) for _, names in rules) else re.compile("")
+
+    def found(self, text: str) -> list[str]:
+        """Names of the known sentences in a text, in order."""
+        pieces = [p for piece in SENTENCE_END.split(HOLDERS.sub(ANY_HOLDER, text.lower())) if (p := normalised(piece))]
+        names = []
+        for i, words in enumerate(pieces):
+            best = self.known.get(words)
+            # Go on over the next pieces for as long as a known sentence begins like that.
+            for piece in pieces[i + 1 : i + 100]:
+                at = bisect_left(self.sorted, words + " ")
+                if at == len(self.sorted) or not self.sorted[at].startswith(words + " "):
+                    break
+                words += " " + piece
+                best = self.known.get(words, best)
+            if best:
+                names.append(best)
+        return names
 
     def licences(self, text: str | None) -> list[tuple[str, list[str]]]:
         """Recognised licences in the order of their first sentence, each with its sentences' names."""
         if not text or not self.hints.search(text):
             return []
-        found = []
-        for line_or_sentence in SENTENCE_END.split(text):
-            # A line may be a sentence of its own, or a sentence may run over lines.
-            whole = self._name(line_or_sentence)
-            found += [whole] if whole else [name for line in line_or_sentence.split("\n") if (name := self._name(line))]
+        found = self.found(text)
+        if not found:
+            return []
         matched: dict[str, tuple[int, list[str]]] = {}
         for licence, sequence in self.rules:
             at, first = -1, None
@@ -92,9 +113,6 @@ class SentenceRules:
         whole = {k: v for k, v in matched.items() if not any(set(v[1]) < set(other) for _, other in matched.values())}
         return [(licence, names) for licence, (_, names) in sorted(whole.items(), key=lambda m: (m[1][0], m[0]))]
 
-    def _name(self, sentence: str) -> str | None:
-        return self.known.get(normalised(sentence)) if len(sentence) <= self.longest else None
-
 
 def licences(text: Column, sentences: dict[str, str] = SENTENCES, rules: tuple[tuple[str, tuple[str, ...]], ...] = RULES) -> Column:
     """Licences recognised in a whole text: an array of ``licence`` and its ``sentences``' names.

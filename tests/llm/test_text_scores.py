@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -106,3 +107,34 @@ def test_licences_by_sentence_sequences():
     assert names(" ".join(bsd[:3]).replace(" in ", "\nin ")) == ["BSD-2-Clause"]
     assert names("\n".join(bsd[1::-1])) == []
     assert names("He has a driving license.") == names("") == names(None) == []
+
+
+GPL3_NOTICE = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+"""
+
+
+def in_comment(text, mark):
+    return "\n".join(f"{mark} {line}".rstrip() for line in textwrap.fill(text, 70).split("\n"))
+
+
+def test_licences_in_notices_and_comment_headers():
+    """The holders are made up."""
+    scanner = licenses.SentenceRules(licenses.SENTENCES, licenses.RULES)
+    names = lambda text: [n for n, _ in scanner.licences(text)]
+    assert names("<one line to give the program's name>\n\n" + GPL3_NOTICE) == ["GPL-3.0"]
+    assert names("".join(f"# {line}\n" for line in GPL3_NOTICE.split("\n"))) == ["GPL-3.0"]
+    for mark in ("*", "#", "//"):
+        grant, notice = (in_comment(licenses.SENTENCES[k], f" {mark}") for k in ("mit-grant", "mit-notice"))
+        for gap in ("\n", f"\n {mark}\n"):
+            assert names(f"/*\n {mark} Copyright 2020 Name{gap}{grant}{gap}{notice}\n */\nint x;") == ["MIT"]
+    bsd = [licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    assert names("\n".join(bsd).replace("the copyright holder nor", "Name Inc. nor")) == ["BSD-3-Clause"]
+    assert names("It is not released under the MIT License.") == []
