@@ -14,6 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def normalised(sentence: str) -> str:
+    """Lower-case words and numbers alone, single-spaced."""
+    return " ".join(re.findall(r"\w+", sentence.lower()))
+
+
 #: Sentences that announce or make up licences.
 SENTENCES = {
     "mit-release": "Released under the MIT License.",
@@ -51,18 +57,82 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
 )
 
+#: Names that licences go by in announcements such as "Licensed under the ...".
+NAMES = {
+    "MIT": ("MIT License", "MIT"), "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", "Apache-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "BSD-2-Clause"), "BSD-3-Clause": ("BSD 3-Clause License", "BSD-3-Clause"),
+    "ISC": ("ISC License", "ISC"), "Unlicense": ("Unlicense",), "CC0-1.0": ("CC0 1.0 Universal", "CC0 1.0", "CC0-1.0", "CC0"),
+    "MPL-1.1": ("Mozilla Public License, version 1.1", "MPL 1.1"), "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0", "BSL-1.0"), "Zlib": ("zlib License", "Zlib"),
+    "EPL-1.0": ("Eclipse Public License, version 1.0", "Eclipse Public License 1.0", "EPL-1.0"), "EPL-2.0": ("Eclipse Public License, version 2.0", "Eclipse Public License 2.0", "EPL-2.0"),
+}
+#: The GNU licences: full name, short name and versions, each with the date in its title.
+GNU = (
+    ("General Public License", "GPL", {"1": "February 1989", "2": "June 1991", "3": "29 June 2007"}),
+    ("Library General Public License", "LGPL", {"2": "June 1991"}),
+    ("Lesser General Public License", "LGPL", {"2.1": "February 1999", "3": "29 June 2007"}),
+    ("Affero General Public License", "AGPL", {"3": "19 November 2007"}),
+)
+#: Creative Commons licences: short and full names.
+CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+#: Sentences of a licence's own text or notice, any one of which tells it.
+TELLING = {
+    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0"),
+    "MPL-1.1": ("Mozilla Public License Version 1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\");"),
+    "ISC": tuple(f"Permission to use, copy, modify, {both} distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies." for both in ("and", "and/or")),
+    "0BSD": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0-1.0": ("Creative Commons Legal Code CC0 1.0 Universal",),
+    "Apache-2.0": ("Apache License Version 2.0, January 2004",),
+    "BSL-1.0": ("Boost Software License - Version 1.0 - August 17th, 2003",),
+    "EPL-1.0": ("Eclipse Public License - v 1.0",), "EPL-2.0": ("Eclipse Public License - v 2.0",),
+}
+ANNOUNCEMENTS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under", "This software is licensed under")
+
+
+def _further_sentences() -> dict[str, tuple[str, ...]]:
+    """By licence, the sentences that tell it alone, from the tables above."""
+    names, telling = {k: list(v) for k, v in NAMES.items()}, {k: list(v) for k, v in TELLING.items()}
+    for full, short, versions in GNU:
+        for version, date in versions.items():
+            licence, whole = f"{short}-{version if '.' in version else version + '.0'}", f"GNU {full}"
+            numbers = dict.fromkeys((version, licence.split("-")[1]))
+            names.setdefault(licence, []).extend([licence, *(f"{name}{mark}{n}" for n in numbers for name in (whole, f"GNU {short}", short) for mark in (" version ", " v", " ")), f"{short}v{version}"])
+            free = "you can redistribute it and/or modify it under the terms of"
+            issued = f"{free} the {whole} as published by the Free Software Foundation"
+            later = "of the License, or (at your option) any later version."
+            telling.setdefault(licence, []).extend([f"{whole} Version {version}, {date}", *(s for n in numbers for s in (
+                f"{issued}, either version {n} {later}", f"{issued}, version {n} of the License.", f"{issued}, version {n}.",
+                f"{free} version {n} of the {whole} as published by the Free Software Foundation."))])
+            telling[licence] += [f"SPDX-License-Identifier: {licence}{which}" for which in ("-only", "-or-later")]
+    for short, full in CREATIVE_COMMONS.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            where = "International" if version == "4.0" else "Unported"
+            whole = f"Creative Commons {full} {version}"
+            names[f"CC-{short}-{version}"] = [f"CC {short} {version}", whole, f"{whole} License", f"{whole} {where} License", f"a {whole} {where} License", f"a {whole} License"]
+    for licence in names.keys() | telling.keys():
+        known = telling.setdefault(licence, [])
+        known += [f"{how} {the}{name}" for name in names.get(licence, ()) for how in ANNOUNCEMENTS for the in ("", "the ")]
+        known.append(f"SPDX-License-Identifier: {licence}")
+    return {licence: tuple(dict.fromkeys(known)) for licence, known in sorted(telling.items())}
+
+
+# These sentences are their own names.
+_named = set(map(normalised, SENTENCES.values()))
+_further = {words: licence for licence, known in _further_sentences().items() for words in map(normalised, known) if words not in _named}
+SENTENCES |= {words: words for words in _further}
+RULES += tuple((licence, (words,)) for words, licence in _further.items())
+
 #: Lines and sentences end at a line break, or at one of these marks before a blank.
 SENTENCE_END = re.compile(r"(?<=[.:;)])\s+|\n")
 #: Holders' names in the middle of a known sentence, and what stands there in it.
 HOLDERS = re.compile(r"\bneither\W+the\W+names?\W+of\b.{1,300}?\bnor\W+the\W+names\W+of\W+\w+\W+contributors\b", re.S)
 ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 #: Most licences hold one of these words, so texts without any are done.
-HINTS = re.compile("licen[sc]e|permission|permitted|copyright|redistribut|free software|warranty|public domain", re.I)
-
-
-def normalised(sentence: str) -> str:
-    """Lower-case words and numbers alone, single-spaced."""
-    return " ".join(re.findall(r"\w+", sentence.lower()))
+HINTS = re.compile(r"licen[sc]e|permission|permitted|copyright|redistribut|free software|warranty|public domain|creative commons|(?:releas|distribut)ed\W+under", re.I)
 
 
 class SentenceRules:

@@ -138,3 +138,18 @@ def test_licences_in_notices_and_comment_headers():
     bsd = [licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     assert names("\n".join(bsd).replace("the copyright holder nor", "Name Inc. nor")) == ["BSD-3-Clause"]
     assert names("It is not released under the MIT License.") == []
+
+
+def test_common_licences_and_their_versions():
+    scanner = licenses.SentenceRules(licenses.SENTENCES, licenses.RULES)
+    assert scanner.hints is licenses.HINTS
+    gnu = "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    texts = {
+        "GPL-2.0": [gnu.format("General Public License", 2), "// SPDX-License-Identifier: GPL-2.0-only\n#include <x.h>", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright"],
+        "LGPL-2.1": [gnu.format("Lesser General Public License", "2.1")], "LGPL-3.0": ["Licensed under the GNU LGPL v3."], "AGPL-3.0": [gnu.format("Affero General Public License", 3).replace(";", ",", 1).replace("software,", "software:")],
+        "MPL-2.0": ["/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"],
+        "ISC": ["Copyright 2020 Name\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."],
+        "Unlicense": ["This is free and unencumbered software released into the public domain.\n\nAnyone is free"], "CC0-1.0": ["Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n", "Released under CC0."],
+        "CC-BY-SA-3.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."],
+    }
+    assert {k: [[n for n, _ in scanner.licences(t)] for t in v] for k, v in texts.items()} == {k: [[k]] * len(v) for k, v in texts.items()}
