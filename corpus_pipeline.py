@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabletrek.llm import decontamination, jobs, language_id, packing, secrets, simhash
+from tabletrek.llm.session import cut
 from tabletrek.session import work_dir
 from tabletrek.sources.tables import read_payload
 
@@ -22,13 +23,17 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, one with the smallest id.
 
-    Documents without an id are kept unless they copy one with an id.
+    Where no copy has an id, one row of each fingerprint is kept.
     """
-    found = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.RADIUS)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash"))
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.kept_id) & F.xxhash64(docs.text).eqNullSafe(kept.kept_hash), "left_semi")
+    found = simhash.near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.RADIUS).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    texts = found.groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.col("fingerprint")).alias("print"), "text_hash").agg(F.count("*").alias("rows"))
+    kept = cut(texts.groupBy("doc_id", "print").agg(F.min(F.struct("text_hash", "rows")).alias("kept")).select(F.col("doc_id").alias("kept_id"), "kept.*"))
+    is_kept = docs.doc_id.eqNullSafe(kept.kept_id) & (F.xxhash64(docs.text) == kept.text_hash)
+    # Only rows that occur repeatedly need to be grouped, so most texts aren't shuffled for it.
+    once, repeated = (docs.join(kept.filter(which), is_kept, "left_semi") for which in ("rows = 1", "rows > 1"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
