@@ -17,8 +17,15 @@ from tabletrek.sources.tables import read_payload
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those torn between two languages."""
-    found = language_id.predict(F.col("text"), language_id.fit(docs), least_lead=0.05)
+    """Drop documents without a letter and those torn between two languages.
+
+    If no document has a language label, languages can't be told apart, and only
+    documents without a letter are dropped.
+    """
+    model = language_id.fit(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.predict(F.col("text"), model, least_lead=0.05)
     return docs.filter((found.lang_pred != language_id.UNKNOWN) & ~found.ambiguous)
 
 

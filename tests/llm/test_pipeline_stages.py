@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -15,3 +17,9 @@ def test_one_row_of_each_group_stays(spark):
     found = [(r.doc_id, r.text) for r in kept.collect()]
     assert sorted(i for i, _ in found if i) == [1, 3, 5]
     assert sorted(t for i, t in found if i is None) == sorted([c, d])
+
+
+def test_documents_stay_without_language_labels(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, unlabelled, "")
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(map(str, [3, 3, 4, 5, 6, 8, 9, None]))
