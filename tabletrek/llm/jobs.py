@@ -1,7 +1,7 @@
 """Ready-to-run corpus jobs over a folder of tables.
 
 Each takes ``(spark, folder)``, where ``folder`` holds ``documents``, ``labels``,
-``benchmark`` and ``pages`` as ``<folder>/<table>.parquet``, works on the whole
+``benchmark``, ``pages`` and ``conversations`` as ``<folder>/<table>.parquet``, works on the whole
 table and returns one result per row. Token vocabularies are read from the folder
 that the environment variable ``TOKENIZER_DIR`` names on every machine.
 """
@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabletrek.llm import decontamination, language_id, licenses, packing, repetition, secrets, simhash, token_counts, toxicity, url_filter
+from tabletrek.llm import decontamination, language_id, licenses, packing, phrases, prefix_trie, repeated_passages, repetition, secrets, simhash, token_counts, toxicity, url_filter
+from tabletrek.llm.session import cut
 from tabletrek.sources.tables import read_payload
 
 #: Hosts, with the beginning of a path, whose pages are allowed or blocked.
@@ -98,3 +99,29 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan(read_payload(spark, folder, "documents"))
     counts = [F.size(F.filter("certain", lambda s, i=i: s.kind == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(("assign", "access", "hex"))]
     return found.select("doc_id", *counts, F.sha2(secrets.listed(F.col("certain")), 256).alias("base_sha256"), secrets.listed(F.col("spans")).alias("spans"))
+
+
+def standing_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words stick together most."""
+    return phrases.collocations(read_payload(spark, folder, "documents"), least=100, top=2000)
+
+
+def branching_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The trie of all conversations, after giving each the beginning of the one it branches off.
+
+    Conversations come in fives: up to eight first turns, how many a checksum of
+    the id says, are those of the first of the five.
+    """
+    own = cut(prefix_trie.turns_by_conversation(read_payload(spark, folder, "conversations")))
+    shared = (F.crc32(F.col("conv_id").cast("string")) % 9).cast("int")
+    first = own.select(F.col("conv_id").alias("first_id"), F.slice("turns", 1, 8).alias("beginning")).filter("first_id % 5 = 0")
+    both = own.withColumn("shared", shared).join(first, F.expr("first_id = conv_id - pmod(conv_id, 5)"), "left")
+    beginning = F.coalesce(F.slice("beginning", F.lit(1), F.col("shared")), F.slice("turns", 1, 0))
+    rest = F.slice("turns", F.col("shared") + 1, F.greatest(F.size("turns"), F.lit(1)))
+    return prefix_trie.prefix_trie(both.select("conv_id", F.concat(beginning, rest).alias("turns")))
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    left = repeated_passages.without_repeats(read_payload(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
