@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from string import ascii_lowercase, ascii_uppercase
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,155 +28,174 @@ from tabletrek.llm.session import cut
 #: Words of the longest phrases.
 LONGEST = 5
 #: Share of the documents that proposes phrases.
-SAMPLE = 0.05
-#: Tokens that are counted together, and characters of a text split at once.
-BLOCK, SLICE = 500_000, 1_000_000
-
-#: Text is a row of words and of marks that end a piece.
-TOKEN = re.compile(r"[.,;:!?\n-\r]+|[^ \t.,;:!?\n-\r]+")
-BLANK = re.compile(r"[ \t]")
-MARKS = frozenset(".,;:!?\n\x0b\x0c\r")
-LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+SAMPLE = 0.03
+#: Bytes of text that are counted together, about.
+BLOCK = 3_000_000
+#: Phrases sent to Spark at once.
+SENT = 50_000
+
+WORD, BLANK, MARK = range(3)
+#: What every byte is, and its lower-case form. Marks end a piece of text.
+KINDS = np.full(256, WORD, np.uint8)
+KINDS[list(b" \t")] = BLANK
+KINDS[list(b".,;:!?\n\x0b\x0c\r")] = MARK
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A"):ord("Z") + 1] += 32
+GAP = re.compile(rb"[ \t.,;:!?\n-\r]")
+#: An odd number whose powers tell places apart.
+BASE = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = "lang string, phrase string, n long"
 
 
 def extend(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hashes of phrases that are longer by one word; hashes of no words are those of their languages."""
-    return (hashes + words) * np.uint64(0x9E3779B97F4A7C15)
+    return (hashes + words) * BASE
 
 
-def text_hash(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.encode())
+def lang_hashes(langs: list[str]) -> np.ndarray:
+    return np.array([xxhash.xxh64_intdigest(lang.encode()) for lang in langs], np.uint64)
+
+
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """Hashes of words, none of which is empty."""
+    if not len(words):
+        return np.zeros(0, np.uint64)
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
+    data = np.frombuffer(words.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    offsets -= offsets[0]
+    place = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    powers = np.multiply.accumulate(np.full(place.max() + 1, BASE, np.uint64))
+    sums = np.add.reduceat((data.astype(np.uint64) + np.uint64(1)) * powers[place], offsets[:-1])
+    return (sums ^ sums >> np.uint64(31)) * BASE
 
 
 @F.arrow_udf(T.LongType())
 def phrase_hash(langs: pa.Array, phrases: pa.Array) -> pa.Array:
-    hashes = []
-    for lang, phrase in zip(langs.to_pylist(), phrases.to_pylist()):
-        at = np.array([text_hash(lang)], np.uint64)
-        for word in phrase.split(" "):
-            at = extend(at, np.uint64(text_hash(word)))
-        hashes.append(at)
-    return pa.array(np.concatenate(hashes).astype(np.int64) if hashes else [], pa.int64())
+    words = pc.split_pattern(phrases, " ")
+    sizes, hashes, of_words = words.value_lengths().to_numpy(), lang_hashes(langs.to_pylist()), word_hashes(words.flatten())
+    first = np.cumsum(sizes) - sizes
+    for i in range(max(sizes, default=0)):
+        longer = np.flatnonzero(sizes > i)
+        hashes[longer] = extend(hashes[longer], of_words[first[longer] + i])
+    return pa.array(hashes.astype(np.int64))
 
 
 def phrase_set(phrases: DataFrame) -> HashSet:
     return HashSet(phrases.select(phrase_hash("lang", "phrase").alias("hash")), F.col("hash"))
 
 
-class Block:
-    """Tokens of one or more texts as numbers; 0 stands for a mark or a text's end."""
-
-    def __init__(self, before: list[tuple[str, str]] = ()) -> None:
-        self.words, self.langs, self.hashes = [""], [""], [0]
-        self.numbers: dict[str, dict[str, int]] = {}
-        self.tokens: list[np.ndarray] = []
-        self.size = 0
-        for lang, word in before:
-            self.add(lang, [word])
-        #: Tokens that the block before has counted already.
-        self.counted = self.size
-
-    def add(self, lang: str, tokens: list[str]) -> None:
-        numbers, start = self.numbers.setdefault(lang, {}), np.uint64(text_hash(lang))
-        for word in dict.fromkeys(tokens):
-            if word not in numbers:
-                numbers[word] = 0 if not word or word[0] in MARKS else len(self.words)
-                if numbers[word]:
-                    self.words.append(word)
-                    self.langs.append(lang)
-                    self.hashes.append(text_hash(word))
-        self.tokens.append(np.fromiter(map(numbers.__getitem__, tokens), np.int64, len(tokens)))
-        self.size += len(tokens)
-
-    def last(self) -> list[tuple[str, str]]:
-        """The tokens at the end that phrases of the next block may begin with."""
-        return [(self.langs[i], self.words[i]) for i in np.concatenate(self.tokens)[1 - LONGEST:]]
-
-    def count(self, proposed: HashSet | None, frequent: HashSet | None) -> Iterator[pa.RecordBatch]:
-        """Occurrences of phrases that end in this block's own tokens.
-
-        Without sets, all phrases are counted. With ``proposed`` alone, those whose
-        parts are in it. With both, those that this left out and whose parts may
-        all be frequent.
-        """
-        ids = np.concatenate([*self.tokens, np.zeros(1, np.int64)])
-        words, langs = pa.array(self.words), pa.array(self.langs)
-        hashes = np.array(self.hashes, np.uint64)
-        own = np.bincount(ids[self.counted:], minlength=len(self.words))
-        own[0] = 0
-        yield self._rows(langs, pa.array([""] * len(langs)), own)
-
-        group = np.zeros(len(ids), np.int64)
-        hash_of = np.array([text_hash(lang) for lang in self.langs], np.uint64)[ids]
-        # By a phrase's first token: whether longer ones are worth counting, and were when only proposed ones were counted.
-        open_, was_open = ids > 0, ids > 0
-        for size in range(1, LONGEST + 1):
-            start = np.flatnonzero(open_ if size == 1 else open_[:-1] & open_[1:])
-            end = start + size - 1
-            _, first, which = np.unique(group[start] << 32 | ids[end], return_index=True, return_inverse=True)
-            first = start[first]
-            found = extend(hash_of[first], hashes[ids[first + size - 1]])
-            was = was_open[first] if size == 1 else was_open[first] & was_open[first + 1]
-            now = np.ones(len(first), bool)
-            if proposed:
-                now = np.where(was, (frequent or proposed).has(found), True)
-            times = np.bincount(which[end >= self.counted], minlength=len(first))
-            if frequent:
-                times[was] = 0
-            told = times > 0
-            parts = [words.take(pa.array(ids[first[told] + i])) for i in range(size)]
-            yield self._rows(langs.take(pa.array(ids[first[told]])), pc.binary_join_element_wise(*parts, " "), times[told])
-
-            group[start], hash_of[start] = which, found[which]
-            open_, was_open = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
-            open_[start] = now[which]
-            was_open[start] = (was & proposed.has(found) if proposed else was)[which]
-
-    @staticmethod
-    def _rows(langs: pa.Array, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([langs, phrases, pa.array(times.astype(np.int64))], names=["lang", "phrase", "n"])
-
-
-def slices(text: str) -> Iterator[str]:
-    """The text in parts of about ``SLICE`` characters, cut between words."""
-    at = 0
-    while len(text) - at > SLICE and (blank := BLANK.search(text, at + SLICE)):
-        yield text[at:blank.start()]
-        at = blank.start()
-    yield text[at:]
+@dataclass
+class Part:
+    """A text or part of one. Words that begin before the byte ``new`` are counted with the part before."""
+
+    lang: str
+    text: bytes
+    new: int = 0
+
+
+def parts(lang: str, text: bytes) -> Iterator[Part]:
+    """The whole text, or overlapping parts of a text longer than a block."""
+    start = new = 0
+    while len(text) - new > BLOCK and (gap := GAP.search(text, new + BLOCK)):
+        yield Part(lang, text[start:gap.start()], new - start)
+        words = 0
+        # The next part's first phrases begin up to four words before it.
+        for start in range(gap.start() - 1, -1, -1):
+            words += not GAP.match(text, start) and (start == 0 or GAP.match(text, start - 1) is not None)
+            if words == LONGEST - 1:
+                break
+        new = gap.start()
+    yield Part(lang, text[start:], new - start)
+
+
+def count_phrases(block: list[Part], proposed: HashSet | None, frequent: HashSet | None) -> Iterator[pa.RecordBatch]:
+    """Occurrences of phrases in a block of texts.
+
+    Without sets, all phrases are counted. With ``proposed`` alone, those whose
+    parts are in it. With both, those that this left out and whose parts may all be
+    frequent.
+    """
+    langs = list(dict.fromkeys(part.lang for part in block))
+    data = LOWER[np.frombuffer(b"".join(part.text + b"\n" for part in block), np.uint8)]
+    kinds = KINDS[data]
+    edges = np.flatnonzero(np.diff(kinds == WORD, prepend=False, append=False))
+    start, size_of = edges[::2], edges[1::2] - edges[::2]
+    piece = np.cumsum(kinds == MARK, dtype=np.int32)[start]
+    begins = np.cumsum([0] + [len(part.text) + 1 for part in block[:-1]])
+    part_of = np.searchsorted(begins, start, "right") - 1
+    new = start >= (begins + [part.new for part in block])[part_of]
+    lang = np.array([langs.index(part.lang) for part in block])[part_of]
+    offsets = np.concatenate([[0], np.cumsum(size_of)]).astype(np.int32)
+    coded = pa.StringArray.from_buffers(len(start), pa.py_buffer(offsets), pa.py_buffer(data[kinds == WORD])).dictionary_encode()
+    ids, words, of_langs = coded.indices.to_numpy().astype(np.int64), coded.dictionary, pa.array(langs)
+    hashes = word_hashes(words)
+    del data, kinds, edges, start, part_of, coded
+
+    def rows(lang_ids: np.ndarray, phrases: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([of_langs.take(pa.array(lang_ids)), phrases, pa.array(times.astype(np.int64))], names=["lang", "phrase", "n"])
+
+    def told(times: np.ndarray, size: int) -> Iterator[pa.RecordBatch]:
+        found = np.flatnonzero(times)
+        for some in np.split(found, range(SENT, len(found), SENT)):
+            at = first[some]
+            yield rows(lang[at], pc.binary_join_element_wise(*(words.take(pa.array(ids[at + i])) for i in range(size)), " "), times[some])
+
+    yield rows(np.arange(len(langs)), pa.array([""] * len(langs)), np.bincount(lang[new], minlength=len(langs)))
+    group, hash_of = lang, lang_hashes(langs)[lang]
+    # By a phrase's first word: whether longer ones are worth counting, and were when only proposed ones were counted.
+    open_ = was_open = np.ones(len(ids), bool)
+    for size in range(1, LONGEST + 1):
+        last = len(ids) - size + 1
+        if last < 1:
+            return
+        at = np.flatnonzero((open_[:last] & open_[min(size - 1, 1):][:last]) & (piece[:last] == piece[size - 1:]))
+        _, first, which = np.unique(group[at] << 32 | ids[at + size - 1], return_index=True, return_inverse=True)
+        first = at[first]
+        found = extend(hash_of[first], hashes[ids[first + size - 1]])
+        was = was_open[first] & was_open[first + min(size - 1, 1)]
+        now = np.where(was, (frequent or proposed).has(found), True) if proposed else np.ones(len(first), bool)
+        times = np.bincount(which[new[at + size - 1]], minlength=len(first))
+        if frequent:
+            times[was] = 0
+        yield from told(times, size)
+        group, hash_of = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.uint64)
+        group[at], hash_of[at] = which, found[which]
+        still = was & proposed.has(found) if proposed else was
+        open_, was_open = np.zeros(len(ids), bool), np.zeros(len(ids), bool)
+        open_[at], was_open[at] = now[which], still[which]
 
 
 def phrase_counts(docs: DataFrame, least: int, proposed: HashSet | None = None, frequent: HashSet | None = None) -> DataFrame:
-    """Phrases that :meth:`Block.count` counts and that occur ``least`` times, per language.
+    """Phrases that :func:`count_phrases` counts and that occur ``least`` times, per language.
 
     The empty phrase has the number of all words.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block()
+        block, size = [], 0
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for part in slices(text.translate(LOWER)):
-                    block.add(lang, TOKEN.findall(part))
-                    if block.size >= BLOCK:
-                        yield from block.count(proposed, frequent)
-                        block = Block(block.last())
-                block.add(lang, [""])
-        yield from block.count(proposed, frequent)
+            for lang, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
+                for part in parts(lang.as_py(), text.as_py()):
+                    block.append(part)
+                    size += len(part.text)
+                    if size >= BLOCK:
+                        yield from count_phrases(block, proposed, frequent)
+                        block, size = [], 0
+        if block:
+            yield from count_phrases(block, proposed, frequent)
 
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counts = texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return counts.filter((F.col("n") >= least) | (F.col("phrase") == "") & (F.col("n") > 0))
 
 
-def words_in(phrase: str) -> F.Column:
+def words_in(phrase: str) -> Column:
     return F.when(F.col(phrase) == "", 0).otherwise(F.size(F.split(phrase, " ")))
 
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """Exact counts (``lang``, ``phrase``, ``n``) of all phrases of up to five words that occur ``least`` times."""
-    sample = phrase_counts(docs.sample(SAMPLE, seed=11), max(2, int(least * SAMPLE / 2))).filter("phrase <> ''")
+    sample = phrase_counts(docs.sample(SAMPLE, seed=11), max(2, round(least * SAMPLE))).filter("phrase <> ''")
     sample = cut(sample.select("lang", "phrase"))
     proposed = phrase_set(sample)
     found = cut(phrase_counts(docs, least, proposed))

@@ -34,10 +34,9 @@ def expected(rows, least, top):
     return ranked
 
 
-@pytest.mark.parametrize("block", [500_000, 50])
+@pytest.mark.parametrize("block", [8_000_000, 300, 20])
 def test_the_same_phrases_as_by_counting_all(spark, monkeypatch, block):
     monkeypatch.setattr(phrases, "BLOCK", block)
-    monkeypatch.setattr(phrases, "SLICE", 40)
     dice = random.Random(5)
     words = ["der", "Rote", "fuchs", "é", "a-b", " x", "lief", "ein"]
     text = lambda: "".join(dice.choice(words) + dice.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n"]) for _ in range(dice.randrange(60)))
