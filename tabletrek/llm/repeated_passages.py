@@ -10,6 +10,7 @@ finds repeated strings as neighbours with a common prefix of ``LENGTH`` bytes.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -18,7 +19,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tabletrek.llm.hash_set import HashSet
 from tabletrek.llm.session import cut
@@ -74,19 +74,34 @@ def stretch_ids(text: bytes, start: np.ndarray, strings: np.ndarray) -> np.ndarr
     return np.array([xxhash.xxh3_64_intdigest(text[a:b]) for a, b in zip(start.tolist(), ends.tolist())], np.uint64)
 
 
-def text_id(text: bytes) -> bytes:
-    return xxhash.xxh3_128_digest(text)
+def texts_in(column: pa.Array) -> Iterator[bytes]:
+    """The texts of a batch one by one, so that only one is held twice."""
+    return (text.as_py() for text in column.cast(pa.binary()))
 
 
-def file_texts(docs: DataFrame) -> DataFrame:
-    """The stretches of every different text of ``docs`` and the rows that have it (``copies``)."""
+def repeated_grams(docs: DataFrame) -> HashSet:
+    """Hashes under which more than one stretch is filed, and possibly some others."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [grams for text in texts_in(batch.column(0)) for _, _, grams in stretches(text)]
+            gram, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *grams]).astype(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(times)], names=["gram", "times"])
+
+    counts = docs.filter(F.octet_length("text") >= LENGTH).select("text").mapInArrow(listed, "gram long, times long")
+    return HashSet(counts.groupBy("gram").agg(F.sum("times").alias("times")).filter("times > 1"), F.col("gram"))
+
+
+def file_texts(docs: DataFrame, wanted: HashSet) -> DataFrame:
+    """The stretches of every different text of ``docs`` whose gram is in ``wanted``, and the rows that have it (``copies``)."""
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, columns = [], [[np.zeros(0, np.int64)] for _ in range(4)]
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
-                for start, strings, grams in stretches(text):
-                    ids += [text_id(text)] * len(start)
+            for text in texts_in(batch.column(0)):
+                for found in stretches(text):
+                    start, strings, grams = (column[wanted.has(found[2])] for column in found)
+                    ids += [hashlib.md5(text).digest()] * len(start)
                     for column, values in zip(columns, (start, strings, grams, stretch_ids(text, start, strings))):
                         column.append(values.astype(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary()), *(pa.array(np.concatenate(c)) for c in columns)], names=[c.split()[0] for c in WHERE.split(", ")])
@@ -101,7 +116,7 @@ def texts_of(docs: DataFrame, wanted: HashSet) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, bytes] = {}
-            for text in batch.column(0).cast(pa.binary()).to_pylist():
+            for text in texts_in(batch.column(0)):
                 for start, strings, _ in stretches(text):
                     ids = stretch_ids(text, start, strings)
                     for i in np.flatnonzero(wanted.has(ids)).tolist():
@@ -211,7 +226,7 @@ def compare_many(rows: DataFrame) -> DataFrame:
         for batch in batches:
             for r in batch.to_pylist():
                 strings = len(r["bytes"]) - LENGTH + 1
-                ids = [text_id(r["bytes"][i:i + LENGTH]) for i in range(strings)]
+                ids = [xxhash.xxh3_128_digest(r["bytes"][i:i + LENGTH]) for i in range(strings)]
                 yield pa.RecordBatch.from_arrays([pa.array([r["stretch"]] * strings), pa.array(range(strings), pa.int64()), pa.array([r["copies"]] * strings), pa.array(ids, pa.binary())], names=["stretch", "low", "copies", "id"])
 
     strings = cut(rows.select("stretch", "bytes", "copies").mapInArrow(listed, "stretch long, low long, copies long, id binary"))
@@ -221,7 +236,7 @@ def compare_many(rows: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per ``text_id``, the ``spans`` of bytes (start, end) that repeated strings cover, unmerged."""
-    filed = cut(file_texts(docs))
+    filed = cut(file_texts(docs, repeated_grams(docs)))
     different = cut(filed.groupBy("gram", "stretch").agg(F.sum("copies").alias("copies"), F.first("strings").alias("strings")))
     groups = different.groupBy("gram").agg(F.count("*").alias("stretches")).filter("stretches > 1")
     open_ = cut(different.join(groups, "gram"))
@@ -244,32 +259,43 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     character.
     """
 
-    def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, spans in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("spans").to_pylist()):
-                runs, kept, at = [], [], 0
-                for span in sorted(spans or [], key=lambda s: s["start"]):
-                    if runs and span["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], span["end"])
-                    else:
-                        runs.append(dict(span))
-                for run in runs:
-                    kept.append(text[at:run["start"]])
-                    at = run["end"]
-                kept = b"".join([*kept, text[at:]])
-                rows.append((len(text), len(text) - len(kept), runs, kept))
-            sizes, gone, runs, kept = zip(*rows) if rows else ((), (), (), ())
-            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()), pa.array(runs, kind), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "removed", "kept"])
-
+    columns = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary"
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    identified = texts.withColumn("text_id", F.when(F.octet_length("text") >= LENGTH, checksum("text")))
-    return identified.join(repeated_spans(docs), "text_id", "left").select("doc_id", "text", "spans")\
-        .mapInArrow(removed, f"doc_id {kind}, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept binary")
+    spans = cut(repeated_spans(docs))
+    # Only texts that may lose something are moved to where their spans are.
+    losing = HashSet(spans, F.xxhash64("text_id"))
 
+    def choose(loses: bool) -> DataFrame:
+        def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.filter(pa.array(losing.has(batch.column("hash").to_numpy().astype(np.uint64)) == loses)) for batch in batches)
 
-@F.arrow_udf(T.BinaryType())
-def checksum(texts: pa.Array) -> pa.Array:
-    return pa.array([None if t is None else text_id(t) for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+        texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.unhex(F.md5("text")))
+        return texts.withColumn("hash", F.xxhash64("text_id")).mapInArrow(chosen, f"doc_id {kind}, text string, text_id binary, hash long")
+
+    def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                some = batch.slice(start, 500)
+                rows = [cut_out(text, spans.as_py() or []) for text, spans in zip(texts_in(some.column("text")), some.column("spans"))]
+                types = pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])), pa.binary()
+                yield pa.RecordBatch.from_arrays([some.column("doc_id"), *map(pa.array, zip(*rows), types)], names=["doc_id", "n_bytes", "n_removed", "removed", "kept"])
+
+    shorter = choose(True).join(spans, "text_id", "left").select("doc_id", "text", "spans").mapInArrow(removed, f"doc_id {kind}, {columns}")
+    size, none = F.octet_length("text").cast("long"), shorter.schema["removed"].dataType
+    whole = choose(False).select("doc_id", size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.array().cast(none).alias("removed"), F.col("text").cast("binary").alias("kept"))
+    return whole.union(shorter)
+
+
+def cut_out(text: bytes, spans: list[dict]) -> tuple[int, int, list[dict], bytes]:
+    """Bytes of the text and of the spans in it, these merged into runs, and what stays."""
+    runs, kept, at = [], [], 0
+    for span in sorted(spans, key=lambda s: s["start"]):
+        if runs and span["start"] <= runs[-1]["end"]:
+            runs[-1]["end"] = max(runs[-1]["end"], span["end"])
+        else:
+            runs.append(span)
+    for run in runs:
+        kept.append(text[at:run["start"]])
+        at = run["end"]
+    rest = b"".join([*kept, text[at:]])
+    return len(text), len(text) - len(rest), runs, rest
