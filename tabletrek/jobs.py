@@ -415,30 +415,29 @@ def dump_database(spark: SparkSession, folder: str) -> DataFrame:
                                f"{root}/dumps")
 
 
-def dump_stage(spark: SparkSession, folder: str) -> DataFrame:
-    """Every dump file with a manifest copied to the staging area, line for line.
+def dump_stage(spark: SparkSession, manifests: DataFrame, root: str) -> DataFrame:
+    """Every dump file with a manifest copied to ``<root>/staging``, line for line.
 
-    Manifests without a file are listed in ``absent_files`` beside the staging area.
+    Manifests without a file are listed in ``<root>/absent_files``.
     """
-    lines, manifests, root = tables.dump_lines(spark, folder), tables.dump_manifests(spark, folder), work_dir(spark, "dump_stage")
-    moves.absent_files(manifests, lines).write.parquet(f"{root}/absent_files")
-    staged = moves.stage_dumps(lines, manifests, f"{root}/staging")
+    dumps = moves.dumps_of(manifests)
+    there = moves.existing(spark, dumps)
+    absent = [(d.manifest_id, *d.table, d.path) for d in set(dumps) - set(there)]
+    spark.createDataFrame(absent, "manifest_id long, schema_name string, table_name string, dump_path string").write.parquet(f"{root}/absent_files")
+    staged = spark.createDataFrame(moves.stage_dumps(spark, there, f"{root}/staging"), moves.STAGED)
     return staged.select("manifest_id", "staged_path", "line_count")
 
 
-def upload_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage every ready table's dump, smallest first, recording each transfer."""
+def upload_dumps(spark: SparkSession, folder: str, manifests: DataFrame) -> DataFrame:
+    """Stage every ready table's dump files, smallest table first, recording each transfer."""
     store = _store_from(spark, folder, "upload_dumps")
-    return moves.upload_dumps(store, tables.dump_manifests(spark, folder),
-                              tables.dump_lines(spark, folder), store.root + "/staging")
+    return moves.upload_dumps(store, moves.dumps_of(manifests), store.root + "/staging")
 
 
-def import_dumps(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every ready staged dump into the target, checking row counts."""
+def import_dumps(spark: SparkSession, folder: str, manifests: DataFrame) -> DataFrame:
+    """Load every ready table's staged dump files into the target, checking row counts."""
     store = _store_from(spark, folder, "import_dumps")
-    target = targets.ParquetTarget(spark, store.root + "/target")
-    return moves.import_dumps(store, tables.dump_manifests(spark, folder),
-                              tables.dump_lines(spark, folder), target, store.root + "/work")
+    return moves.import_dumps(store, moves.dumps_of(manifests), targets.ParquetTarget(spark, store.root + "/target"))
 
 
 def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,7 +446,7 @@ def migrate_database(spark: SparkSession, folder: str) -> DataFrame:
     store = LedgerStore(spark, f"{root}/ledger", fresh=True)
     target = targets.ParquetTarget(spark, f"{root}/target")
     return moves.migrate_database(store, SOURCE_SCHEMA, _payloads(spark, folder, MIGRATED_TABLES),
-                                  f"{root}/dumps", f"{root}/staging", target, f"{root}/work")
+                                  f"{root}/dumps", f"{root}/staging", target)
 
 
 def source_snapshot_consistency(spark: SparkSession, folder: str) -> DataFrame:
@@ -455,7 +454,7 @@ def source_snapshot_consistency(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "source_snapshot_consistency")
     store = LedgerStore(spark, f"{root}/ledger", fresh=True)
     return moves.snapshot_move(store, SOURCE_SCHEMA, _payloads(spark, folder, DUMPED_TABLES), f"{root}/dumps",
-                               f"{root}/staging", targets.ParquetTarget(spark, f"{root}/target"), f"{root}/work")
+                               f"{root}/staging", targets.ParquetTarget(spark, f"{root}/target"))
 
 
 def dump_throughput(spark: SparkSession, folder: str) -> DataFrame:

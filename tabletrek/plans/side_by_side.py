@@ -7,10 +7,9 @@ finished a table, so the first imports run while later tables are still dumped.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from queue import SimpleQueue
 
 from pyspark.sql import DataFrame
@@ -19,20 +18,15 @@ from pyspark.sql import functions as F
 from tabletrek.operators import status_views as sv
 from tabletrek.plans import moves
 from tabletrek.plans.ledger_store import LedgerStore
-from tabletrek.sources import dump_text, sqldump
-
-log = logging.getLogger(__name__)
 
 
 @dataclass
-class Stage:
-    """One step of a move: which tables are ready for it, what it does and the flags around that."""
+class Worker:
+    """One stage of a move: how it is recorded, which tables are ready for it and what it does."""
 
-    category: str
+    stage: moves.Stage
     ready: Callable[[DataFrame], DataFrame]
     work: Callable[[str], str]
-    running: dict[str, str]
-    done: dict[str, str]
     #: True when a table may have become ready, False when no more will.
     news: SimpleQueue = field(default_factory=SimpleQueue)
     finished: set[str] = field(default_factory=set)
@@ -56,67 +50,43 @@ def finish_move(store: LedgerStore, schema: str, sources: Mapping[str, DataFrame
     if pending:
         moves.count_tables(store, schema, {t: sources[t] for t in pending}, seed=False)
 
+    def dump_of(table: str) -> moves.Dump:
+        return moves.dumps_of(moves.dump_manifests(spark, dump_root, schema, table))[0]
+
     def upload(table: str) -> str:
-        manifests, lines = moves.own_dumps(spark, dump_root, schema, table)
-        moves.stage_dumps(lines, manifests, staging_root)
-        return f"to {staging_root}/{schema}"
+        return f"{moves.stage_dump(spark, dump_of(table), staging_root)} lines"
 
     def load(table: str) -> str:
-        manifests, _ = moves.own_dumps(spark, dump_root, schema, table)
-        manifest = manifests.withColumn("dump", moves.staged_name()).first()
-        staged = spark.read.text(f"{staging_root}/{schema}", lineSep="\n").filter(F.col("dump") == manifest["dump"])
-        inserts = dump_text.insert_lines(staged.select(F.lit(table).alias("dump_path"), F.lit(0).alias("line_no"), F.col("value").alias("line")))
-        found = inserts.agg(F.coalesce(F.sum(F.size("tuples")), F.lit(0))).first()[0]
-        if found != manifest["row_count"]:
-            raise ValueError(f"{found} rows staged, {manifest['row_count']} in the manifest")
-        values = inserts.select(F.explode("tuples").alias("t")).select(dump_text.values_of(F.col("t")).alias("vals"))
-        target.replace(sqldump.typed_rows(values, moves.schema_for(manifest["columns"], manifest["spark_schema"])), schema, table)
-        return f"{found} rows"
-
-    stages = [
-        Stage("DUMP", sv.pending_dumps, lambda t: moves.dump_table(sources[t], schema, t, dump_root),
-              {"dumping": "Y", "dumped": "N"}, {"dumping": "N", "dumped": "Y", "compressing": "N", "compressed": "Y"}),
-        Stage("UPLOAD", sv.ready_uploads, upload, {"uploading": "Y", "uploaded": "N"}, {"uploading": "N", "uploaded": "Y"}),
-        Stage("IMPORT", sv.ready_imports, load, {"importing": "Y", "imported": "N"}, {"importing": "N", "imported": "Y"}),
-    ]
-
-    def run(stage: Stage, following: Stage | None) -> None:
+        dump = dump_of(table)
+        return f"{moves.load_table(spark, [replace(dump, path=moves.staged_path(dump, staging_root))], target, dump.rows)} rows"
+
+    workers = [Worker(moves.DUMP, sv.pending_dumps, lambda t: moves.dump_table(sources[t], schema, t, dump_root)),
+               Worker(moves.UPLOAD, sv.ready_uploads, upload), Worker(moves.IMPORT, sv.ready_imports, load)]
+
+    def run(worker: Worker, following: Worker | None) -> None:
         tell = following.news.put if following else lambda _: None
         try:
-            store.log_events([(schema, "", stage.category, "START", None)])
-            while stage.news.get():
-                while row := stage.ready(ours().filter("error = 'N'")).orderBy("rows", "id").first():
-                    if _step(store, schema, row["table_name"], stage):
-                        stage.finished.add(row["table_name"])
+            store.step([(schema, "", worker.stage.category, "START", None)])
+            while worker.news.get():
+                while row := worker.ready(ours().filter("error = 'N'")).orderBy("rows", "id").first():
+                    table = row["table_name"]
+                    if moves.run_step(store, worker.stage, schema, table, lambda: worker.work(table)):
+                        worker.finished.add(table)
                         tell(True)
-            store.log_events([(schema, "", stage.category, "END", f"{len(stage.finished)} tables")])
+            store.step([(schema, "", worker.stage.category, "END", f"{len(worker.finished)} tables")])
         finally:
             tell(False)
 
-    for stage in stages:
-        stage.news.put(True)
-    stages[0].news.put(False)
-    with ThreadPoolExecutor(len(stages)) as pool:
-        for worker in [pool.submit(run, *pair) for pair in zip(stages, [*stages[1:], None])]:
-            worker.result()
+    for worker in workers:
+        worker.news.put(True)
+    workers[0].news.put(False)
+    with ThreadPoolExecutor(len(workers)) as pool:
+        for done in [pool.submit(run, *pair) for pair in zip(workers, [*workers[1:], None])]:
+            done.result()
 
     final = ours().select("table_name", "imported", "error")
     loaded = [r["table_name"] for r in final.filter("imported = 'Y'").collect()]
-    now = [F.col("table_name").isin(*stage.finished).alias(name) for stage, name in zip(stages, ("dumped_now", "uploaded_now", "imported_now"))]
+    now = [F.col("table_name").isin(*worker.finished).alias(name) for worker, name in zip(workers, ("dumped_now", "uploaded_now", "imported_now"))]
     return final.join(moves.held_rows(spark, target, schema, loaded), "table_name", "left").select(
         "table_name", F.coalesce("loaded_rows", F.lit(0)).alias("rows"), *now, "imported", "error")
 
-
-def _step(store: LedgerStore, schema: str, table: str, stage: Stage) -> bool:
-    """Do one table's step, with its START and END; flag the table as failed if that raises."""
-    flags = lambda values: moves.flag_patches(store.spark, [(schema, table, values)])
-    category = f"{stage.category}_DATA"
-    store.log_events([(schema, table, category, "START", None)], patches=flags(stage.running))
-    try:
-        message = stage.work(table)
-    except Exception as exc:
-        log.error("%s of %s.%s failed: %s", category, schema, table, exc)
-        store.append_patches(flags({**dict.fromkeys(stage.running, "N"), "error": "Y"}))
-        return False
-    store.log_events([(schema, table, category, "END", message)], patches=flags(stage.done))
-    return True

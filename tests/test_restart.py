@@ -7,9 +7,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tabletrek.plans import moves, side_by_side
+from tabletrek.plans import ledger_store, moves, side_by_side
 from tabletrek.plans.ledger_store import LedgerStore
-from tabletrek.sources import dump_text, sqldump, targets
+from tabletrek.sources import dump_text, files, sqldump, targets
 
 
 class Stopped(BaseException):
@@ -19,10 +19,15 @@ class Stopped(BaseException):
 class StoppingTarget(targets.ParquetTarget):
     stop_at = None
 
-    def replace(self, df, schema, table):
+    def __init__(self, *args):
+        super().__init__(*args)
+        self.loads = []
+
+    def replace(self, df, schema, table, expected=None):
+        self.loads.append(table)
         if table == self.stop_at:
             raise Stopped
-        super().replace(df, schema, table)
+        return super().replace(df, schema, table, expected)
 
 
 def _stop(*args, **kwargs):
@@ -36,7 +41,7 @@ def place(spark):
     target = StoppingTarget(spark, f"{root}/target")
 
     def move(schema, sources):
-        rows = moves.migrate_database(store, schema, sources, f"{root}/dumps", f"{root}/staging", target, f"{root}/work")
+        rows = moves.migrate_database(store, schema, sources, f"{root}/dumps", f"{root}/staging", target)
         return {r["table_name"]: (r["rows"], r["imported"], r["error"]) for r in rows.collect()}
 
     return root, store, target, move
@@ -51,7 +56,7 @@ def test_a_stopped_move_is_finished_by_the_next_run(spark, place, monkeypatch, w
             write = sqldump.export_sql_dump
             patch.setattr(sqldump, "export_sql_dump", lambda df, t, *a, **k: _stop() if t == "b" else write(df, t, *a, **k))
         elif when == "staging":
-            patch.setattr(moves, "stage_dumps", _stop)
+            patch.setattr(moves, "stage_dump", _stop)
         elif when == "before loading":
             patch.setattr(moves, "import_dumps", _stop)
         else:
@@ -59,8 +64,23 @@ def test_a_stopped_move_is_finished_by_the_next_run(spark, place, monkeypatch, w
         move("src", sources)
     assert move("src", sources) == {"a": (2, "Y", "N"), "b": (5, "Y", "N")}
     assert sorted(r[0] for r in target.read("src", "b").collect()) == [0, 1, 2, 3, 4]
-    loads = store.log().filter("category = 'IMPORT_DATA' and action = 'END'").groupBy("table_name").count()
-    assert {tuple(r) for r in loads.collect()} == {("a", 1), ("b", 1)}
+    ends = store.log().filter("category = 'IMPORT_DATA' and action = 'END'").groupBy("table_name").count()
+    assert {tuple(r) for r in ends.collect()} == {("a", 1), ("b", 1)}
+
+
+def test_only_the_table_that_was_being_loaded_is_loaded_again(place):
+    _, store, target, move = place
+    sources = {name: target.spark.range(n) for n, name in enumerate(("one", "two", "three"), 1)}
+    target.stop_at = "three"
+    with pytest.raises(Stopped):
+        move("src", sources)
+    states = {r["table_name"]: (r["importing"], r["imported"]) for r in LedgerStore(store.spark, store.root).status().collect()}
+    assert states == {"one": ("N", "Y"), "two": ("N", "Y"), "three": ("Y", "N")}
+    target.stop_at = None
+    assert move("src", sources) == {"one": (1, "Y", "N"), "two": (2, "Y", "N"), "three": (3, "Y", "N")}
+    assert target.loads == ["one", "two", "three", "three"]
+    events = [(r["table_name"], r["action"]) for r in store.log().filter("category = 'IMPORT_DATA'").orderBy("id").collect()]
+    assert events == [("one", "START"), ("one", "END"), ("two", "START"), ("two", "END"), ("three", "START"), ("three", "START"), ("three", "END")]
 
 
 def test_schemas_in_one_ledger_do_not_touch_each_other(spark, place):
@@ -72,8 +92,7 @@ def test_schemas_in_one_ledger_do_not_touch_each_other(spark, place):
     assert move("src", {"a": spark.range(1), "late": spark.range(3)})["late"] == (3, "Y", "N")
     other = store.status().filter("schema_name = 'other'").first()
     assert (other["error"], other["uploaded"]) == ("N", "N")
-    staged = {r[0] for r in spark.read.text(f"{root}/staging/src").select(F.col("dump")).distinct().collect()}
-    assert sorted(name.rsplit("-", 1)[0] for name in staged) == ["a", "late"]
+    assert sorted(name.rsplit("-", 1)[0] for name in files.names(spark, f"{root}/staging/src")) == ["a", "late"]
 
 
 def test_databases_without_rows_or_without_a_dumpable_table(spark, place):
@@ -93,8 +112,12 @@ def test_a_table_that_cannot_be_loaded_fails_alone(spark, place):
     manifests = spark.createDataFrame(
         [("src", t, t, 1, [("n", kind)]) for t, kind in (("bad", "tinyint"), ("good", "int(10) unsigned"))],
         "schema_name string, table_name string, dump_path string, row_count long, columns array<struct<name:string,type:string>>")
-    lines = spark.createDataFrame([(t, 1, f"INSERT INTO `{t}` VALUES (4000000000);") for t in ("bad", "good")], "dump_path string, line_no long, line string")
-    got = moves.import_dumps(store, manifests, lines, target, f"{root}/work")
+    for t in ("bad", "good"):
+        spark.createDataFrame([(f"INSERT INTO `{t}` VALUES (4000000000);",)], "value string").write.text(f"{root}/{t}")
+    target.replace(spark.range(7), "src", "bad")
+    manifests = manifests.select("*", F.lit(1).alias("manifest_id")).withColumn("dump_path", F.concat(F.lit(f"{root}/"), "dump_path"))
+    got = moves.import_dumps(store, moves.dumps_of(manifests), target)
+    assert target.read("src", "bad").count() == 7
     assert {(r["table_name"], r["ok"]) for r in got.collect()} == {("bad", False), ("good", True)}
     assert target.read("src", "good").first()[0] == 4_000_000_000
     status = {r["table_name"]: (r["importing"], r["imported"], r["error"]) for r in store.status().collect()}
@@ -150,10 +173,35 @@ def test_a_snapshot_leaves_out_rows_added_during_the_move(spark, place):
     sources = {name: spark.read.parquet(f"{root}/source/{name}") for name in ("a", "b")}
 
     class Busy(LedgerStore):
-        def log_events(self, *args, **kwargs):
+        def step(self, *args, **kwargs):
             spark.range(2).write.mode("append").parquet(f"{root}/source/b")
-            super().log_events(*args, **kwargs)
+            super().step(*args, **kwargs)
 
-    report = moves.snapshot_move(Busy(spark, f"{root}/ledger"), "src", sources, f"{root}/dumps", f"{root}/staging", target, f"{root}/work")
+    report = moves.snapshot_move(Busy(spark, f"{root}/ledger"), "src", sources, f"{root}/dumps", f"{root}/staging", target)
     assert {tuple(r) for r in report.collect()} == {("src", "a", 4, 4, 4, True), ("src", "b", 4, 4, 4, True)}
     assert spark.read.parquet(f"{root}/source/b").count() > 4
+
+
+def test_a_load_of_too_few_rows_keeps_the_old_table(spark, place):
+    _, _, target, _ = place
+    assert target.replace(spark.range(5), "src", "t") == 5
+    with pytest.raises(targets.UnexpectedRows):
+        target.replace(spark.range(3), "src", "t", expected=4)
+    assert target.read("src", "t").count() == 5
+    target.replace(spark.range(4), "src", "t", expected=4)
+    assert target.read("src", "t").count() == 4
+
+
+def test_folding_changes_nothing_that_is_read(spark, place, monkeypatch):
+    _, store, _, _ = place
+    monkeypatch.setattr(ledger_store, "FOLD_AFTER", 3)
+    store.seed_names("src", ["a", "b"])
+    for n in range(8):
+        store.step([("src", "a", "DUMP_DATA", "START", str(n))], [("src", "a", {"rows": n, "dumping": "Y"})])
+    store.seed_names("src", ["c"])
+    store.append_patches(spark.createDataFrame([("src", "c", "Y")], "schema_name string, table_name string, error string"))
+    for reader in (store, LedgerStore(spark, store.root)):
+        assert reader.epoch == 2 and reader.patches().count() == 3
+        assert [(r["id"], r["message"]) for r in reader.log().orderBy("id").collect()] == [(n + 1, str(n)) for n in range(8)]
+        rows = {r["table_name"]: (r["rows"], r["dumping"], r["error"]) for r in reader.status().collect()}
+        assert rows == {"a": (7, "Y", "N"), "b": (0, "N", "N"), "c": (0, "N", "Y")}
