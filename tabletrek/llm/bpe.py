@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits text before merging.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +36,23 @@ def load(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def _library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     """Token ids of a whole text; special tokens' strings in it give their ids."""
-    return encoding.encode_to_numpy(text, allowed_special="all")
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # Splitting a run of about a million blanks exceeds the pattern's stack here, not in the slower library.
+        return np.array(_library(encoding.name).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
+def count(encoding: tiktoken.Encoding, text: str) -> int:
+    """Number of tokens of a text without special tokens' strings."""
+    try:
+        return len(encoding.encode_ordinary(text))
+    except ValueError:
+        return len(encode(encoding, text))

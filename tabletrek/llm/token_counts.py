@@ -20,6 +20,8 @@ from tabletrek.llm import bpe
 
 #: Pieces that a worker's cache holds at most; it starts anew when full.
 CACHED = 400_000
+#: Characters of the longest pieces that are remembered. Longer ones, such as lines of a language without blanks, are counted each time.
+SHORT = 50
 #: Groups of tasks whose sketches are merged before they meet in one task.
 MEETINGS = 32
 
@@ -32,7 +34,7 @@ def frequent_pieces(docs: DataFrame, path: str, size: int = 10_000) -> dict[str,
     the table holds affects speed alone, never a count.
     """
     tracked = F.lit(4 * size)
-    pieces = docs.select(F.explode(F.split("text", " ")).alias("piece"), (F.spark_partition_id() % MEETINGS).alias("meeting"))
+    pieces = docs.select(F.explode(F.split("text", " ")).alias("piece"), (F.spark_partition_id() % MEETINGS).alias("meeting")).filter(F.length("piece") <= SHORT)
     sums = pieces.groupBy("meeting").agg(F.call_function("approx_top_k_accumulate", "piece", tracked).alias("sum"))
     whole = sums.groupBy(F.lit("all")).agg(F.call_function("approx_top_k_combine", "sum", tracked).alias("sum"))
     top = whole.select(F.call_function("approx_top_k_estimate", "sum", F.lit(size)).alias("top")).first()
@@ -44,7 +46,7 @@ def piece_tokens(encoding: tiktoken.Encoding, piece: str) -> float:
     """Tokens of a piece after a space; NaN if they depend on what stands around it."""
     if not piece or piece[0].isspace() or piece[-1].isspace():
         return math.nan
-    return len(encoding.encode_ordinary(" " + piece))
+    return bpe.count(encoding, " " + piece)
 
 
 class PieceCache(dict):
@@ -58,7 +60,9 @@ class PieceCache(dict):
         if len(self) >= len(self.frequent) + CACHED:
             self.clear()
             self.update(self.frequent)
-        self[piece] = count = piece_tokens(self.encoding, piece)
+        count = piece_tokens(self.encoding, piece)
+        if len(piece) <= SHORT:
+            self[piece] = count
         return count
 
     def tokens(self, text: str) -> int:
@@ -67,7 +71,7 @@ class PieceCache(dict):
         total = math.nan if first[-1:].isspace() or any(s in text for s in self.encoding.special_tokens_set) else sum(map(self.__getitem__, rest))
         if math.isnan(total):
             return len(bpe.encode(self.encoding, text))
-        return len(self.encoding.encode_ordinary(first)) + total
+        return bpe.count(self.encoding, first) + total
 
 
 _caches: dict[str, PieceCache] = {}

@@ -64,3 +64,11 @@ def test_pieces_are_whole_documents_in_gapless_sequences(odd_docs, vocabulary):
         assert at <= 64
     assert packing.pack(odd_docs, vocabulary).count() == packing.pieces(odd_docs, vocabulary, 2048, 0).count()
     assert packing.pack(odd_docs.limit(0), vocabulary).count() == 0
+
+
+def test_texts_of_millions_of_blanks(vocabulary):
+    library, encoding = Tokenizer.from_file(vocabulary), bpe.load(vocabulary)
+    for text in ("word" + " " * 2_000_000 + "word", "a " + "\n" * 1_200_000 + "b c"):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert bpe.encode(encoding, text).tolist() == ids
+        assert token_counts.PieceCache(encoding, {}).tokens(text) == len(ids)
