@@ -1,14 +1,14 @@
-"""Reading a source database over JDBC: partitioned table scans and pushed-down counts.
+"""Reading a source database over JDBC: table scans in ranges and pushed-down counts.
 
-A table is read in ``num_partitions`` parallel range queries on a numeric
-split column; the column's bounds are fetched first with one aggregate query
-that runs in the server. Counts are also pushed to the server as queries, so
-only one number per table crosses the wire.
+A table is read in parallel range queries on a split column of any type that the
+source can order. The source itself finds the ranges, with one query. Counts are
+also pushed to the server as queries, so only one number per table crosses the wire.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,26 +25,39 @@ def quote(name: str, q: str = "`") -> str:
     return q + name.replace(q, q + q) + q
 
 
+def ranges_query(table: str, column: str, ranges: int) -> str:
+    """Query for the lowest and highest value of ranges with about as many rows each; equal values share one."""
+    part = f"FLOOR((RANK() OVER (ORDER BY {column}) - 1) * {ranges} / COUNT(*) OVER ())"
+    return (f"SELECT MIN(v) AS low, MAX(v) AS high FROM (SELECT {column} AS v, {part} AS part FROM {table} "
+            f"WHERE {column} IS NOT NULL) AS parts GROUP BY part")
+
+
+def literal(value) -> str:
+    """A number, date or text as the source's SQL has it."""
+    if isinstance(value, (int, float, Decimal)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "''") + "'"
+
+
+def range_conditions(column: str, ranges: Iterable[tuple]) -> list[str]:
+    """A condition for each range and one for nulls; every row meets exactly one."""
+    return [f"{column} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges] + [f"{column} IS NULL"]
+
+
 def table_scan(spark: SparkSession, url: str, table: str, split_column: str | None = None,
-               num_partitions: int = 8, properties: dict[str, str] | None = None,
+               ranges: int = 8, properties: dict[str, str] | None = None,
                quote_char: str = "`", fetch_size: int = 10_000) -> DataFrame:
-    """Every row and column of ``table``; range-partitioned on ``split_column`` if given.
+    """Every row and column of ``table``; in parallel ranges of ``split_column`` if given.
 
-    ``num_partitions`` also caps the number of concurrent connections to the source.
+    The column may hold numbers, dates or text, which the source compares in its own
+    order. ``ranges`` and one more for nulls are the concurrent connections to it.
     """
-    name = quote(table, quote_char)
-    reader = _reader(spark, url, properties).option("fetchsize", fetch_size)
+    name, options = quote(table, quote_char), {**(properties or {}), "fetchsize": str(fetch_size)}
     if not split_column:
-        return reader.option("dbtable", name).load()
-    col = quote(split_column, quote_char)
-    bounds = (_reader(spark, url, properties)
-              .option("query", f"SELECT MIN({col}) AS lo, MAX({col}) AS hi FROM {name}")
-              .load().first())
-    if bounds["lo"] is None:
-        return reader.option("dbtable", name).load()
-    return (reader.option("dbtable", name).option("partitionColumn", split_column)
-            .option("lowerBound", int(bounds["lo"])).option("upperBound", int(bounds["hi"]) + 1)
-            .option("numPartitions", num_partitions).load())
+        return spark.read.jdbc(url, name, properties=options)
+    column = quote(split_column, quote_char)
+    found = _reader(spark, url, properties).option("query", ranges_query(name, column, ranges)).load().collect()
+    return spark.read.jdbc(url, name, predicates=range_conditions(column, found), properties=options)
 
 
 def row_counts(spark: SparkSession, url: str, tables: Iterable[str],
