@@ -195,7 +195,8 @@ def words_in(phrase: str) -> Column:
 
 def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     """Exact counts (``lang``, ``phrase``, ``n``) of all phrases of up to five words that occur ``least`` times."""
-    sample = phrase_counts(docs.sample(SAMPLE, seed=11), max(2, round(least * SAMPLE))).filter("phrase <> ''")
+    # A phrase that the sample misses costs less than one it wrongly proposes, whose border is counted for nothing.
+    sample = phrase_counts(docs.sample(SAMPLE, seed=11), max(2, round(1.6 * least * SAMPLE))).filter("phrase <> ''")
     sample = cut(sample.select("lang", "phrase"))
     proposed = phrase_set(sample)
     found = cut(phrase_counts(docs, least, proposed))
