@@ -7,7 +7,7 @@ belong to one overlap. There the whole item is laid beside the document and comp
 word by word, so an overlap may have replaced words anywhere.
 
 Everything runs as built-in expressions. Only hashes meet in the join, and only
-texts with a wide enough overlap are looked at again.
+texts with a hit are looked at again.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from tabletrek.llm.session import cut
 
 #: Words a window picks (1) and ignores (0). Each mask picks five.
 MASKS = ("11111", "1101011", "11001011")
-#: Rows up to which a table of windows or overlaps is sent to all executors, at some 50 bytes each.
-BROADCAST_ROWS = 300_000
 
 
 def hashed_words(text: Column) -> Column:
@@ -36,9 +34,9 @@ def window_hashes(words: Column, mask: str) -> Column:
     return F.transform(starts, lambda i: F.xxhash64(F.lit(mask), *(F.get(words, i + p) for p in picked)))
 
 
-def sized(table: DataFrame) -> DataFrame:
-    """``table``, marked to be sent to all executors if it is small; otherwise joins shuffle."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def sized(table: DataFrame, most_rows: int) -> DataFrame:
+    """``table``, marked to be sent to all executors if it has ``most_rows`` or fewer; otherwise joins shuffle."""
+    return F.broadcast(table) if table.count() <= most_rows else table
 
 
 def seed_windows(texts: DataFrame) -> DataFrame:
@@ -64,16 +62,20 @@ def most_in_a_stretch(same: Column, width: Column) -> Column:
     return F.array_max(F.transform(starts, lambda i: F.size(F.filter(F.slice(same, i + 1, width), lambda s: s))))
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, similarity: float = 0.8) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, similarity: float = 0.8, broadcast_rows: int = 300_000) -> DataFrame:
     """Benchmark items that occur in documents.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. An item leaks into a document if ``stretch`` of its words in a row
     (all of them if it is shorter) stand there with at least the given share
-    equal, place by place, and matching windows span half of them. Case,
-    punctuation and spacing don't count. Returns one row per pair: ``doc_id``,
-    ``text_hash``, ``item_id``, ``similarity`` of its best stretch and
-    ``first_word``, where in the document its first matching window begins.
+    equal, place by place, and some window matches. Case, punctuation and spacing
+    don't count. Returns one row per pair: ``doc_id``, ``text_hash``, ``item_id``,
+    ``similarity`` of its best stretch and ``first_word``, where in the document
+    its first matching window begins.
+
+    Tables of windows or overlaps with up to ``broadcast_rows`` rows, of some 50
+    bytes each, are sent to all executors; larger ones are shuffled. The results are
+    the same.
 
     Items of fewer words than a mask picks can't be told from common phrases and
     are never found. Null and empty texts hold nothing. Repeated rows give one
@@ -83,13 +85,12 @@ def leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, similarity:
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     windows = seed_windows(items).select("seed", "item_id", F.col("n_words").alias("item_words"), F.col("at").alias("item_at"), F.col("width").alias("item_width"))
-    hits = seed_windows(texts.select(*key, hashed_words(F.col("text")).alias("words"))).join(sized(windows), "seed")
+    hits = seed_windows(texts.select(*key, hashed_words(F.col("text")).alias("words"))).join(sized(windows, broadcast_rows), "seed")
     shift = (F.col("at") - F.col("item_at")).alias("shift")
     needed = F.least(F.lit(stretch), F.col("item_words"))
-    overlaps = hits.groupBy(*key, "item_id", "item_words", shift).agg(F.min("item_at").alias("first"), F.max(F.col("item_at") + F.col("item_width")).alias("last"))
-    overlaps = cut(overlaps.filter(F.col("last") - F.col("first") >= needed / 2))
+    overlaps = cut(hits.groupBy(*key, "item_id", "item_words", shift).agg(F.min("item_at").alias("first")))
     same_text = F.col("o.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("o.text_hash") == F.col("t.text_hash"))
-    both = texts.alias("t").join(sized(overlaps).alias("o"), same_text).join(items.alias("i"), F.col("o.item_id").eqNullSafe(F.col("i.item_id")) & (F.size("i.words") == F.col("item_words")))
+    both = texts.alias("t").join(sized(overlaps, broadcast_rows).alias("o"), same_text).join(items.alias("i"), F.col("o.item_id").eqNullSafe(F.col("i.item_id")) & (F.size("i.words") == F.col("item_words")))
     # The item's words before the document's first one have no counterpart.
     outside = F.greatest(-F.col("shift"), F.lit(0))
     there = F.slice(hashed_words(F.col("t.text")), F.greatest(F.col("shift"), F.lit(0)) + 1, F.col("item_words") - outside)
@@ -99,8 +100,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, stretch: int = 20, similarity:
     return checked.filter(F.col("similarity") >= similarity).groupBy(*key, "item_id").agg(F.max("similarity").alias("similarity"), F.min("first_word").alias("first_word"))
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, broadcast_rows: int = 300_000) -> DataFrame:
     """``docs`` without the rows into which a benchmark item leaks; all columns stay."""
-    leaked = leaks(docs, benchmark).select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct()
-    leaked = sized(cut(leaked))
+    leaked = leaks(docs, benchmark, broadcast_rows=broadcast_rows).select(F.col("doc_id").alias("leaked_id"), F.col("text_hash").alias("leaked_hash")).distinct()
+    leaked = sized(cut(leaked), broadcast_rows)
     return docs.join(leaked, docs.doc_id.eqNullSafe(leaked.leaked_id) & (F.xxhash64(docs.text) == leaked.leaked_hash), "left_anti")

@@ -1,7 +1,8 @@
 """Licence recognition by sequences of known sentences.
 
 A known sentence is found where its words stand from the beginning of a line or
-sentence to the end of one, whatever marks and line breaks are between them. A
+sentence to the end of one, whatever marks and line breaks are between them. What
+is announced to be under a licence may have any name. A
 licence is recognised where its sentences stand in order.
 """
 
@@ -90,7 +91,7 @@ TELLING = {
     "BSL-1.0": ("Boost Software License - Version 1.0 - August 17th, 2003",),
     "EPL-1.0": ("Eclipse Public License - v 1.0",), "EPL-2.0": ("Eclipse Public License - v 2.0",),
 }
-ANNOUNCEMENTS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under", "This software is licensed under")
+ANNOUNCEMENTS = ("Licensed under", "Released under", "Distributed under")
 
 
 def _further_sentences() -> dict[str, tuple[str, ...]]:
@@ -126,10 +127,14 @@ _further = {words: licence for licence, known in _further_sentences().items() fo
 SENTENCES |= {words: words for words in _further}
 RULES += tuple((licence, (words,)) for words, licence in _further.items())
 
-#: Lines and sentences end at a line break, or at one of these marks before a blank.
-SENTENCE_END = re.compile(r"(?<=[.:;)])\s+|\n")
+#: Lines and sentences end at a line break, at one of these marks before a blank, or at a dash between blanks.
+SENTENCE_END = re.compile(r"(?<=[.:;)])\s+|\n|\s[-\u2013\u2014]+\s")
+#: What an announcement is about: "This file is", "The code of Name is".
+SUBJECT = re.compile(r"(.*?)\b(?:is|are) (?=(?:licen[sc]ed|released|distributed) under )")
+#: A subject with one of these words says that something isn't so, or may not be.
+DENIALS = frozenset("not no none nothing never neither nor without if unless whether cannot".split())
 #: Holders' names in the middle of a known sentence, and what stands there in it.
-HOLDERS = re.compile(r"\bneither\W+the\W+names?\W+of\b.{1,300}?\bnor\W+the\W+names\W+of\W+\w+\W+contributors\b", re.S)
+HOLDERS = re.compile(r"\bneither\W+the\W+names?\W+of\b(?:(?!\bneither\b|\n\s*\n).)+?\bnor\W+the\W+names\W+of\W+\w+\W+contributors\b", re.S)
 ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
 #: Most licences hold one of these words, so texts without any are done.
 HINTS = re.compile(r"licen[sc]e|permission|permitted|copyright|redistribut|free software|warranty|public domain|creative commons|(?:releas|distribut)ed\W+under", re.I)
@@ -149,18 +154,26 @@ class SentenceRules:
         pieces = [p for piece in SENTENCE_END.split(HOLDERS.sub(ANY_HOLDER, text.lower())) if (p := normalised(piece))]
         names = []
         for i, words in enumerate(pieces):
-            best = self.known.get(words)
-            # Go on over the next pieces for as long as a known sentence begins like that.
-            for piece in pieces[i + 1 : i + 100]:
-                at = bisect_left(self.sorted, words + " ")
-                if at == len(self.sorted) or not self.sorted[at].startswith(words + " "):
-                    break
-                words += " " + piece
-                best = self.known.get(words, best)
+            best = self.longest(words, pieces, i + 1)
+            if not best and (subject := SUBJECT.match(words)) and DENIALS.isdisjoint(subject[1].split()):
+                best = self.longest(words[subject.end() :], pieces, i + 1)
             if best:
                 names.append(best)
         return names
 
+    def longest(self, words: str, pieces: list[str], after: int) -> str | None:
+        """Name of the longest known sentence that ``words`` and the pieces from ``after`` on begin with."""
+        best = self.known.get(words)
+        # Go on over the next pieces for as long as a known sentence begins like that.
+        while after < len(pieces):
+            at = bisect_left(self.sorted, words + " ")
+            if at == len(self.sorted) or not self.sorted[at].startswith(words + " "):
+                break
+            words += " " + pieces[after]
+            best = self.known.get(words, best)
+            after += 1
+        return best
+
     def licences(self, text: str | None) -> list[tuple[str, list[str]]]:
         """Recognised licences in the order of their first sentence, each with its sentences' names."""
         if not text or not self.hints.search(text):

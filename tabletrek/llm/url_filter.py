@@ -52,8 +52,9 @@ def templates(shapes: DataFrame, most_apart: float, alike_z: float) -> DataFrame
 
     ``shapes`` has a row per ``host`` and ``shape`` (segments joined by slashes),
     with its number of ``labelled`` and of ``blocked`` pages. They come back with
-    their ``template``. Each turn goes one segment down, with those shapes only
-    that still have labelled pages beside them.
+    their ``template``. Each turn goes down to where the shapes under a branch next
+    differ, with those only that still have labelled pages beside them. So the
+    number of turns is that of the forks on a path, not of its segments.
     """
     rest = F.when(F.col("shape") == "", F.array().cast("array<string>")).otherwise(F.split("shape", "/"))
     tree = cut(shapes.select("*", F.lit("").alias("template"), rest.alias("rest")))
@@ -61,17 +62,21 @@ def templates(shapes: DataFrame, most_apart: float, alike_z: float) -> DataFrame
     tree = tree.filter(F.size("rest") > 0)
     while not tree.isEmpty():
         tree = tree.withColumn("branch", F.get("rest", F.lit(0)))
-        branches = tree.groupBy(*under, "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"))
+        branches = tree.groupBy(*under, "branch").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("bad"), F.min("rest").alias("least"), F.max("rest").alias("most"))
+        # The least and the greatest of sorted paths begin as all between them do.
+        alike_so_far = F.array_position(F.zip_with("least", "most", lambda a, b: a.eqNullSafe(b)), F.lit(False)) - 1
+        shared = F.when(alike_so_far < 0, F.size("least")).otherwise(alike_so_far).cast("int")
         share = F.try_divide("bad", "n")
-        siblings = branches.groupBy(*under).agg(F.try_divide(F.sum("bad"), F.sum("n")).alias("rate"), F.sum(share).alias("shares"), F.count_if(F.col("n") > 0).alias("known"))
+        siblings = branches.groupBy(*under).agg(F.try_divide(F.sum("bad"), F.sum("n")).alias("rate"), F.sum(share).alias("shares"), F.count_if(F.col("n") > 0).alias("known"), F.count("*").alias("branches"))
         rate = F.col("rate")
         alike = F.abs(share - rate) <= alike_z * F.sqrt(F.try_divide(rate * (1 - rate) + 1e-6, F.col("n")))
         # A branch without labels counts as an allowed one: it joins if that hardly changes the siblings' mean.
         joins = F.when(F.col("n") > 0, alike).otherwise(F.abs(F.col("shares") / (F.col("known") + 1) - rate) <= most_apart)
-        kinds = branches.join(siblings.filter("known > 0"), under).select(*under, "branch", F.when(joins, MERGED).otherwise(F.col("branch")).alias("kind"))
-        below = F.when(F.col("kind").isNotNull(), F.slice("rest", 2, 1 << 30)).otherwise(F.array().cast("array<string>"))
+        kinds = branches.join(siblings.filter("known > 0"), under).select(*under, "branch", F.when(joins, MERGED).otherwise(F.col("branch")).alias("kind"), F.when(F.col("branches") == 1, shared).otherwise(1).alias("steps"))
+        below = F.when(F.col("kind").isNotNull(), F.slice("rest", F.coalesce("steps", F.lit(1)) + 1, F.size("rest"))).otherwise(F.array().cast("array<string>"))
         # Without a labelled page among the siblings nothing can be told further down.
-        template = F.concat("template", F.lit("/"), F.coalesce("kind", F.array_join("rest", "/")))
+        onwards = F.repeat(F.lit("/" + MERGED), F.coalesce("steps", F.lit(1)) - 1)
+        template = F.concat("template", F.lit("/"), F.coalesce("kind", F.array_join("rest", "/")), onwards)
         tree = cut(tree.join(kinds, [*under, "branch"], "left").select("host", "shape", "labelled", "blocked", template.alias("template"), below.alias("rest")))
         done.append(tree.filter(F.size("rest") == 0))
         tree = tree.filter(F.size("rest") > 0)

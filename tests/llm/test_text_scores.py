@@ -153,3 +153,28 @@ def test_common_licences_and_their_versions():
         "CC-BY-SA-3.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."],
     }
     assert {k: [[n for n, _ in scanner.licences(t)] for t in v] for k, v in texts.items()} == {k: [[k]] * len(v) for k, v in texts.items()}
+
+
+def test_announcements_in_whole_sentences():
+    """The projects and holders are made up."""
+    scanner = licenses.SentenceRules(licenses.SENTENCES, licenses.RULES)
+    names = lambda text: [n for n, _ in scanner.licences(text)]
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "This file is licensed under the MIT License.": ["MIT"],
+        "Foo is licensed under the Apache License, Version 2.0.": ["Apache-2.0"],
+        "All code of Foo and Bar 2 is released under the GPL v3.": ["GPL-3.0"],
+        "None of this is licensed under the MIT License.": [],
+        "It is not released under the MIT License.": [],
+        "Foo is not licensed under the MIT License.": [],
+        "Ask whether it is licensed under the MIT License.": [],
+    }
+    assert {t: names(t) for t in texts} == texts
+    bsd = "\n".join(licenses.SENTENCES[k] for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"))
+    assert names(bsd.replace("the copyright holder nor", "Some Very Long Name, " * 50 + "Inc. nor")) == ["BSD-3-Clause"]
+
+
+def test_licences_of_odd_documents(spark, odd_docs):
+    rows = odd_docs.select("doc_id", licenses.licences(F.col("text")).alias("found")).collect()
+    assert len(rows) == odd_docs.count() and all(r.found == [] for r in rows)
+    assert odd_docs.limit(0).select(licenses.licences(F.col("text"))).count() == 0
