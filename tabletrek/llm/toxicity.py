@@ -1,15 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that tell toxic from other examples. A
-text's exact nearest examples by cosine vote, nearer ones more, and the vote is
-calibrated to a probability. The examples are kept in an inverted index in
-blocks; each term's greatest weight in a block bounds what the block's examples
-can reach, so most blocks are never scored and the result is still exact.
+Texts are TF-IDF vectors over all terms of the examples. A term weighs the more,
+the rarer it is in the corpus and the more its frequency differs between toxic and
+other examples. A text's exact nearest examples by cosine vote, nearer ones more,
+and the vote is calibrated to a probability. The examples are kept in an inverted
+index in blocks; each term's greatest weight in a block bounds what the block's
+examples can reach, so blocks that can't matter are never scored and the result is
+still exact.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -18,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 64
+#: Blocks scored first, to learn what the others must reach.
+FIRST_BLOCKS = 4
 NO_LETTERS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
 
@@ -26,44 +31,75 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(NO_LETTERS).split()
 
 
+def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]`` to ``first[i] + sizes[i] - 1`` for every ``i``, one after the other."""
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(first - before, sizes) + np.arange(sizes.sum())
+
+
 @dataclass
 class ExampleIndex:
-    """Labelled examples in blocks, with each term's postings and greatest weight by block."""
+    """Labelled examples in blocks, with each term's postings and greatest weight by block.
+
+    ``vectors`` holds each example's term numbers, ascending, and their weights.
+    """
 
     vocabulary: dict[bytes, int]
-    rarity: np.ndarray
+    weight: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    vectors: np.ndarray
+    vectors: list[tuple[np.ndarray, np.ndarray]]
     base_rate: float
     slope: tuple[float, float] = (0.0, 0.0)
-    bounds: np.ndarray = field(init=False)
+    posting_example: np.ndarray = field(init=False)
+    posting_weight: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        blocks = -(-len(self.ids) // BLOCK)
-        padded = np.zeros((blocks * BLOCK, len(self.vocabulary)), dtype=np.float32)
-        padded[: len(self.ids)] = self.vectors
-        self.postings = padded.reshape(blocks, BLOCK, len(self.vocabulary)).transpose(2, 0, 1).copy()
-        self.bounds = self.postings.max(axis=2)
-
-    def vector(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and weights of a text's known terms, as a unit vector."""
-        known = Counter(i for i in map(self.vocabulary.get, found) if i is not None)
-        at = np.array(sorted(known), dtype=np.int64)
-        weights = (1 + np.log([known[i] for i in at])) * self.rarity[at] if len(at) else np.zeros(0)
+        term = np.concatenate([at for at, _ in self.vectors] or [np.zeros(0, dtype=np.int64)])
+        example = np.repeat(np.arange(len(self.vectors)), [len(at) for at, _ in self.vectors])
+        weights = np.concatenate([w for _, w in self.vectors] or [np.zeros(0)])
+        order = np.lexsort((example, term))
+        term, self.posting_example, self.posting_weight = term[order], example[order].astype(np.int32), weights[order].astype(np.float32)
+        # A run is the postings of one term in one block.
+        block = self.posting_example // BLOCK
+        starts = np.flatnonzero(np.r_[True, (np.diff(term) != 0) | (np.diff(block) != 0)]) if len(term) else np.zeros(0, dtype=np.int64)
+        self.run_start, self.run_size, self.run_block = starts, np.diff(np.r_[starts, len(term)]), block[starts]
+        self.run_most = np.maximum.reduceat(self.posting_weight, starts) if len(term) else np.zeros(0, dtype=np.float32)
+        self.term_runs = np.searchsorted(term[starts], np.arange(len(self.vocabulary) + 1))
+        self.vectors = []
+
+    def vector(self, found: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and weights of a text's known terms, as a unit vector, from its words' counts."""
+        known = sorted((i, n) for word, n in found.items() if (i := self.vocabulary.get(word)) is not None and self.weight[i] > 0)
+        at, counts = np.array(known, dtype=np.int64).reshape(-1, 2).T
+        weights = (1 + np.log(counts)) * self.weight[at]
         return at, weights / (np.linalg.norm(weights) or 1)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples of greatest cosine above zero, without example ``but``."""
-        bound = weights @ self.bounds[at]
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 1e-9 or len(best) == k and bound[block] < -best[-1][0]:
+        sizes = self.term_runs[at + 1] - self.term_runs[at]
+        runs, of_term = ranges(self.term_runs[at], sizes), np.repeat(weights, sizes)
+        blocks = self.run_block[runs]
+        bound = np.bincount(blocks, of_term * self.run_most[runs], -(-len(self.ids) // BLOCK)) + 1e-6
+        first = np.argsort(-bound, kind="stable")[: FIRST_BLOCKS + k // BLOCK]
+        chosen = np.zeros(len(bound), dtype=bool)
+        chosen[first] = True
+        cosine = np.zeros(len(self.ids))
+        for _ in range(2):
+            inside = chosen[blocks]
+            lengths = self.run_size[runs[inside]]
+            postings = ranges(self.run_start[runs[inside]], lengths)
+            cosine += np.bincount(self.posting_example[postings], np.repeat(of_term[inside], lengths) * self.posting_weight[postings], len(self.ids))
+            if 0 <= but:
+                cosine[but] = 0
+            # Only blocks that may hold one of the nearest are scored too.
+            least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
+            chosen = bound >= least
+            chosen[first] = False
+            if not chosen.any():
                 break
-            cosine = weights @ self.postings[at, block]
-            best += [(-float(cosine[i]), int(block) * BLOCK + int(i)) for i in np.flatnonzero(cosine > 1e-9) if int(block) * BLOCK + i != but]
-            best = sorted(best)[:k]
-        return [(-c, i) for c, i in best]
+        near = np.flatnonzero(cosine > max(1e-9, least - 1e-12))
+        return [(float(cosine[i]), int(i)) for i in near[np.lexsort((near, -cosine[near]))][:k]]
 
     def vote(self, near: list[tuple[float, int]], k: int) -> float:
         """Share of toxic votes, weighted by cosine; missing neighbours vote at the base rate."""
@@ -74,14 +110,37 @@ class ExampleIndex:
         return float(1 / (1 + np.exp(-np.clip(self.slope[0] * (vote - 0.5) + self.slope[1], -30, 30))))
 
 
-def fit(docs: DataFrame, labels: DataFrame, k: int = 15, examples: int = 4000, max_terms: int = 400, least_gain: float = 25.0) -> ExampleIndex:
+def documents_with(docs: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
+    """In how many of all documents each term occurs."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros(len(vocabulary), dtype=np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                n[[i for word in set(words(text.as_py())) if (i := vocabulary.get(word)) is not None]] += 1
+        there = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(n[there])], names=["term", "n"])
+
+    total = np.zeros(len(vocabulary), dtype=np.int64)
+    # One row per known term, so their number is bounded as the examples' is.
+    counts = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total[counts["term"].to_numpy()] = counts["n"].to_numpy()
+    return total
+
+
+def label_gain(toxic: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
+    """Log-likelihood ratio of terms in ``n`` examples, ``toxic`` of them toxic, against the examples' share of toxic ones."""
+    part = lambda k, rate: np.where(k > 0, k * np.log(np.maximum(k, 1) / (n * max(rate, 1e-9))), 0.0)
+    return np.maximum(2 * (part(toxic, share) + part(n - toxic, 1 - share)), 0.0)
+
+
+def fit(docs: DataFrame, labels: DataFrame, k: int = 15, examples: int = 4000) -> ExampleIndex:
     """Index about ``examples`` labelled texts, half of them toxic where there are as many.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``
     (0 or 1); rows with a null in either are left out. Examples are picked by a
-    hash of their ids, which bounds the fit at any corpus size. Terms are those
-    whose frequency differs between the labels beyond chance, by a log-likelihood
-    ratio of ``least_gain``; the ``max_terms`` clearest ones at most.
+    hash of their ids, which bounds the fit at any corpus size. All their terms are
+    kept. How rare a term is, is counted over all of ``docs``.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1) and doc_id is not null").distinct()
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -89,39 +148,26 @@ def fit(docs: DataFrame, labels: DataFrame, k: int = 15, examples: int = 4000, m
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity examples")), F.lit(1 << 30)) / (1 << 30)
     picked = labels.filter(F.when(F.col("toxic") == 1, draw < examples / 2 / max(1, sizes.get(1, 0))).otherwise(draw < examples / 2 / max(1, sizes.get(0, 0))))
 
-    @F.arrow_udf("array<binary>")
-    def distinct_words(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(set(words(t.as_py()))) for t in texts], pa.list_(pa.binary()))
+    @F.arrow_udf("map<binary, int>")
+    def word_counts(texts: pa.Array) -> pa.Array:
+        return pa.array([sorted(Counter(words(t.as_py())).items()) for t in texts], pa.map_(pa.binary(), pa.int32()))
 
     # The examples' number is bounded, so they can be sent to where the texts are.
     texts = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(picked), "doc_id")
-    rows = texts.select("toxic", F.explode(distinct_words("text")).alias("term")).groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    many, toxic = texts.agg(F.count("*"), F.sum("toxic")).first()
-    toxic = toxic or 0
-    share = toxic / max(1, many)
-    bad, n = F.col("toxic"), F.col("n")
-    gain = lambda part, rate: F.when(part > 0, part * F.log(part / (n * max(rate, 1e-9)))).otherwise(0.0)
-    clear = rows.withColumn("gain", 2 * (gain(bad, share) + gain(n - bad, 1 - share)))
-    clear = clear.filter(F.col("gain") >= least_gain).orderBy(F.desc("gain"), "term").limit(max_terms).collect()
-    vocabulary = {bytes(r.term): i for i, r in enumerate(clear)}
-    rarity = np.array([np.log(1 + many / r.n) for r in clear])
-    empty = ExampleIndex(vocabulary, rarity, np.zeros(0, dtype=object), np.zeros(0, dtype=bool), np.zeros((0, len(vocabulary)), dtype=np.float32), base_rate)
-
-    @F.arrow_udf("array<float>")
-    def dense(texts: pa.Array) -> pa.Array:
-        rows = np.zeros((len(texts), len(vocabulary)), dtype=np.float32)
-        for row, text in zip(rows, texts):
-            at, weights = empty.vector(words(text.as_py()))
-            row[at] = weights
-        return pa.array(list(rows), pa.list_(pa.float32()))
-
-    found = sorted(texts.select("doc_id", "toxic", dense("text").alias("v")).collect(), key=lambda r: (str(r.doc_id), r.v))
-    vectors = np.array([r.v for r in found], dtype=np.float32).reshape(len(found), len(vocabulary))
+    rows = texts.select("doc_id", "toxic", F.map_entries(word_counts("text")).alias("counts")).collect()
+    found = sorted(((str(r.doc_id), r.doc_id, r.toxic == 1, [(bytes(w), n) for w, n in r.counts]) for r in rows), key=lambda r: (r[0], r[3]))
+    vocabulary = {word: i for i, word in enumerate(sorted({word for *_, counts in found for word, _ in counts}))}
+    n, bad = (np.bincount([vocabulary[w] for _, _, toxic, counts in found if toxic or every for w, _ in counts], minlength=len(vocabulary)) for every in (True, False))
+    share = sum(toxic for _, _, toxic, _ in found) / max(1, len(found))
+    rarity = np.log((1 + docs.count()) / np.maximum(documents_with(docs, vocabulary), 1)) if vocabulary else np.zeros(0)
+    weight = rarity * label_gain(bad, n, share)
+    empty = ExampleIndex(vocabulary, weight, np.zeros(0, dtype=object), np.zeros(0, dtype=bool), [], base_rate)
+    vectors = [empty.vector(dict(counts)) for *_, counts in found]
     # Alike examples side by side make the blocks' bounds tight.
-    order = np.lexsort((vectors.argmax(axis=1), vectors.max(axis=1) > 0)) if len(vocabulary) and len(found) else np.arange(len(found))
-    found = [found[i] for i in order]
-    index = ExampleIndex(vocabulary, rarity, np.array([r.doc_id for r in found], dtype=object), np.array([r.toxic == 1 for r in found], dtype=bool), vectors[order], base_rate)
-    votes = np.array([index.vote(index.nearest(np.flatnonzero(v), v[v > 0], k, i), k) for i, v in enumerate(index.vectors)])
+    order = sorted(range(len(found)), key=lambda i: int(vectors[i][0][vectors[i][1].argmax()]) if len(vectors[i][0]) else -1)
+    found, vectors = [found[i] for i in order], [vectors[i] for i in order]
+    index = ExampleIndex(vocabulary, weight, np.array([r[1] for r in found], dtype=object), np.array([r[2] for r in found], dtype=bool), vectors, base_rate)
+    votes = np.array([index.vote(index.nearest(*v, k, i) if len(v[0]) else [], k) for i, v in enumerate(vectors)])
     index.slope = _calibrate(votes, index.toxic, base_rate)
     return index
 
@@ -152,7 +198,7 @@ def toxicity(text: Column, index: ExampleIndex, k: int = 15) -> Column:
         known: dict[bytes, tuple[float, list[str]]] = {}
         rows = []
         for text in texts:
-            at, weights = index.vector(words(text.as_py()))
+            at, weights = index.vector(Counter(words(text.as_py())))
             key = at.tobytes() + weights.tobytes()
             if key not in known:
                 near = index.nearest(at, weights, k) if len(at) and len(index.ids) else []

@@ -46,10 +46,10 @@ def test_toxicity_of_held_out_documents(spark, small_tables):
 
 def test_block_bounds_never_lose_a_neighbour():
     random = np.random.default_rng(2)
-    vectors = random.random((300, 12)) * (random.random((300, 12)) < 0.3)
+    vectors = random.random((900, 12)) * (random.random((900, 12)) < 0.3)
     vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
     names = {bytes([97 + i]): i for i in range(12)}
-    index = toxicity.ExampleIndex(names, np.ones(12), np.arange(300), np.zeros(300, dtype=bool), vectors, 0.1)
+    index = toxicity.ExampleIndex(names, np.ones(12), np.arange(900), np.zeros(900, dtype=bool), [(np.flatnonzero(v), v[v > 0]) for v in vectors], 0.1)
     for query in vectors[:50]:
         at = np.flatnonzero(query)
         got = [c for c, _ in index.nearest(at, query[at], 10)]
