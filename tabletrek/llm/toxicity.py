@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,15 @@ def ranges(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(first - before, sizes) + np.arange(sizes.sum())
 
 
+def unit_vector(terms: np.ndarray, counts: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Terms in ascending order and their weights, scaled to length one; terms that weigh nothing are left out."""
+    order = np.argsort(terms)
+    order = order[weight[terms[order]] > 0]
+    at = terms[order].astype(np.int64)
+    weights = (1 + np.log(counts[order])) * weight[at]
+    return at, weights / (np.linalg.norm(weights) or 1)
+
+
 @dataclass
 class ExampleIndex:
     """Labelled examples in blocks, with each term's postings and greatest weight by block.
@@ -70,10 +80,8 @@ class ExampleIndex:
 
     def vector(self, found: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weights of a text's known terms, as a unit vector, from its words' counts."""
-        known = sorted((i, n) for word, n in found.items() if (i := self.vocabulary.get(word)) is not None and self.weight[i] > 0)
-        at, counts = np.array(known, dtype=np.int64).reshape(-1, 2).T
-        weights = (1 + np.log(counts)) * self.weight[at]
-        return at, weights / (np.linalg.norm(weights) or 1)
+        known = [(i, n) for word, n in found.items() if (i := self.vocabulary.get(word)) is not None]
+        return unit_vector(*np.array(known, dtype=np.int64).reshape(-1, 2).T, self.weight)
 
     def nearest(self, at: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> list[tuple[float, int]]:
         """The ``k`` examples of greatest cosine above zero, without example ``but``."""
@@ -148,25 +156,31 @@ def fit(docs: DataFrame, labels: DataFrame, k: int = 15, examples: int = 4000) -
     draw = F.pmod(F.xxhash64("doc_id", F.lit("toxicity examples")), F.lit(1 << 30)) / (1 << 30)
     picked = labels.filter(F.when(F.col("toxic") == 1, draw < examples / 2 / max(1, sizes.get(1, 0))).otherwise(draw < examples / 2 / max(1, sizes.get(0, 0))))
 
-    @F.arrow_udf("map<binary, int>")
+    @F.arrow_udf("struct<words array<binary>, counts array<int>>")
     def word_counts(texts: pa.Array) -> pa.Array:
-        return pa.array([sorted(Counter(words(t.as_py())).items()) for t in texts], pa.map_(pa.binary(), pa.int32()))
+        counted = [Counter(words(t.as_py())) for t in texts]
+        lists = [pa.array([list(c) for c in counted], pa.list_(pa.binary())), pa.array([list(c.values()) for c in counted], pa.list_(pa.int32()))]
+        return pa.StructArray.from_arrays(lists, names=["words", "counts"])
 
-    # The examples' number is bounded, so they can be sent to where the texts are.
+    # The examples' number is bounded, so they can be sent to where the texts are, and their words to the driver.
     texts = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(picked), "doc_id")
-    rows = texts.select("doc_id", "toxic", F.map_entries(word_counts("text")).alias("counts")).collect()
-    found = sorted(((str(r.doc_id), r.doc_id, r.toxic == 1, [(bytes(w), n) for w, n in r.counts]) for r in rows), key=lambda r: (r[0], r[3]))
-    vocabulary = {word: i for i, word in enumerate(sorted({word for *_, counts in found for word, _ in counts}))}
-    n, bad = (np.bincount([vocabulary[w] for _, _, toxic, counts in found if toxic or every for w, _ in counts], minlength=len(vocabulary)) for every in (True, False))
-    share = sum(toxic for _, _, toxic, _ in found) / max(1, len(found))
+    found = texts.select("doc_id", "toxic", F.xxhash64("text").alias("text_hash"), word_counts("text").alias("w")).select("doc_id", "toxic", "text_hash", "w.*").toArrow()
+    found = found.sort_by([("doc_id", "ascending"), ("text_hash", "ascending"), ("toxic", "ascending")]).combine_chunks()
+    ids, toxic = np.array(found["doc_id"].to_pylist(), dtype=object), found["toxic"].to_numpy() == 1
+    ends = np.cumsum(pc.list_value_length(found["words"]).to_numpy()).astype(np.int64)
+    flat = pc.list_flatten(found["words"])
+    known = pc.unique(flat).sort()
+    term, counts = pc.index_in(flat, known).to_numpy(), pc.list_flatten(found["counts"]).to_numpy()
+    vocabulary = {word: i for i, word in enumerate(known.to_pylist())}
+    in_toxic = np.repeat(toxic, np.diff(ends, prepend=0))
+    n, bad = np.bincount(term, minlength=len(vocabulary)), np.bincount(term[in_toxic], minlength=len(vocabulary))
     rarity = np.log((1 + docs.count()) / np.maximum(documents_with(docs, vocabulary), 1)) if vocabulary else np.zeros(0)
-    weight = rarity * label_gain(bad, n, share)
-    empty = ExampleIndex(vocabulary, weight, np.zeros(0, dtype=object), np.zeros(0, dtype=bool), [], base_rate)
-    vectors = [empty.vector(dict(counts)) for *_, counts in found]
+    weight = rarity * label_gain(bad, n, toxic.mean() if len(toxic) else 0.0)
+    vectors = [unit_vector(term[a:b], counts[a:b], weight) for a, b in zip(np.r_[0, ends], ends)]
     # Alike examples side by side make the blocks' bounds tight.
-    order = sorted(range(len(found)), key=lambda i: int(vectors[i][0][vectors[i][1].argmax()]) if len(vectors[i][0]) else -1)
-    found, vectors = [found[i] for i in order], [vectors[i] for i in order]
-    index = ExampleIndex(vocabulary, weight, np.array([r[1] for r in found], dtype=object), np.array([r[2] for r in found], dtype=bool), vectors, base_rate)
+    order = sorted(range(len(vectors)), key=lambda i: int(vectors[i][0][vectors[i][1].argmax()]) if len(vectors[i][0]) else -1)
+    vectors = [vectors[i] for i in order]
+    index = ExampleIndex(vocabulary, weight, ids[order], toxic[order], vectors, base_rate)
     votes = np.array([index.vote(index.nearest(*v, k, i) if len(v[0]) else [], k) for i, v in enumerate(vectors)])
     index.slope = _calibrate(votes, index.toxic, base_rate)
     return index
