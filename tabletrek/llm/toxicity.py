@@ -4,9 +4,10 @@ Texts are TF-IDF vectors over all terms of the examples. A term weighs the more,
 the rarer it is in the corpus and the more its frequency differs between toxic and
 other examples. A text's exact nearest examples by cosine vote, nearer ones more,
 and the vote is calibrated to a probability. The examples are kept in an inverted
-index in blocks; each term's greatest weight in a block bounds what the block's
-examples can reach, so blocks that can't matter are never scored and the result is
-still exact.
+index in blocks. Terms that many examples have are scored first, for many texts at
+once; each other term's greatest weight in a block bounds what the block's examples
+can still reach, so blocks that can't matter are never searched and the result is
+exact.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 BLOCK = 64
 #: Blocks scored first, to learn what the others must reach.
 FIRST_BLOCKS = 4
+#: A term is frequent if one in so many examples has it.
+FREQUENT = 20
+#: Texts whose frequent terms are scored together.
+TOGETHER = 64
 NO_LETTERS = bytes(b if chr(b).isalpha() or b > 127 else 32 for b in range(256))
 
 
@@ -63,13 +68,21 @@ class ExampleIndex:
     slope: tuple[float, float] = (0.0, 0.0)
     posting_example: np.ndarray = field(init=False)
     posting_weight: np.ndarray = field(init=False)
+    #: By frequent term, its weight in every example.
+    frequent: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
         term = np.concatenate([at for at, _ in self.vectors] or [np.zeros(0, dtype=np.int64)])
         example = np.repeat(np.arange(len(self.vectors)), [len(at) for at, _ in self.vectors])
-        weights = np.concatenate([w for _, w in self.vectors] or [np.zeros(0)])
+        weights = np.concatenate([w for _, w in self.vectors] or [np.zeros(0)]).astype(np.float32)
+        often = np.bincount(term, minlength=len(self.vocabulary)) * FREQUENT >= max(1, len(self.vectors))
+        #: A frequent term's row in ``frequent``, -1 for the others.
+        self.row = np.where(often, np.cumsum(often) - 1, -1)
+        self.frequent = np.zeros((often.sum(), len(self.vectors)), dtype=np.float32)
+        self.frequent[self.row[term[often[term]]], example[often[term]]] = weights[often[term]]
+        term, example, weights = (part[~often[term]] for part in (term, example, weights))
         order = np.lexsort((example, term))
-        term, self.posting_example, self.posting_weight = term[order], example[order].astype(np.int32), weights[order].astype(np.float32)
+        term, self.posting_example, self.posting_weight = term[order], example[order].astype(np.int32), weights[order]
         # A run is the postings of one term in one block.
         block = self.posting_example // BLOCK
         starts = np.flatnonzero(np.r_[True, (np.diff(term) != 0) | (np.diff(block) != 0)]) if len(term) else np.zeros(0, dtype=np.int64)
@@ -80,27 +93,50 @@ class ExampleIndex:
 
     def vector(self, found: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and weights of a text's known terms, as a unit vector, from its words' counts."""
-        known = [(i, n) for word, n in found.items() if (i := self.vocabulary.get(word)) is not None]
-        return unit_vector(*np.array(known, dtype=np.int64).reshape(-1, 2).T, self.weight)
-
-    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int, but: int = -1) -> list[tuple[float, int]]:
-        """The ``k`` examples of greatest cosine above zero, without example ``but``."""
+        at = np.fromiter((self.vocabulary.get(word, -1) for word in found), np.int64, len(found))
+        counts = np.fromiter(found.values(), np.int64, len(found))
+        return unit_vector(at[at >= 0], counts[at >= 0], self.weight)
+
+    def by_frequent_terms(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What frequent terms add to each vector's cosine with every example."""
+        wanted = np.zeros((len(vectors), len(self.frequent)), dtype=np.float32)
+        for i, (at, weights) in enumerate(vectors):
+            rows = self.row[at]
+            wanted[i, rows[rows >= 0]] = weights[rows >= 0]
+        return wanted @ self.frequent
+
+    def nearest_of_all(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int, themselves: bool = False) -> Iterator[list[tuple[float, int]]]:
+        """:meth:`nearest` of each vector; if they are the examples ``themselves``, none is its own neighbour."""
+        for first in range(0, len(vectors), TOGETHER):
+            some = vectors[first : first + TOGETHER]
+            for i, (vector, cosine) in enumerate(zip(some, self.by_frequent_terms(some)), first):
+                yield self.nearest(*vector, k, i if themselves else -1, cosine)
+
+    def nearest(self, at: np.ndarray, weights: np.ndarray, k: int, but: int = -1, cosine: np.ndarray | None = None) -> list[tuple[float, int]]:
+        """The ``k`` examples of greatest cosine above zero, without example ``but``.
+
+        ``cosine`` is the vector's row of :meth:`by_frequent_terms`, if it is known.
+        """
+        if not len(at) or not len(self.ids):
+            return []
+        cosine = (self.by_frequent_terms([(at, weights)])[0] if cosine is None else cosine).astype(np.float64)
+        if 0 <= but:
+            cosine[but] = -1
         sizes = self.term_runs[at + 1] - self.term_runs[at]
         runs, of_term = ranges(self.term_runs[at], sizes), np.repeat(weights, sizes)
         blocks = self.run_block[runs]
-        bound = np.bincount(blocks, of_term * self.run_most[runs], -(-len(self.ids) // BLOCK)) + 1e-6
-        first = np.argsort(-bound, kind="stable")[: FIRST_BLOCKS + k // BLOCK]
+        reached = np.maximum.reduceat(cosine, np.arange(0, len(cosine), BLOCK))
+        bound = reached + np.bincount(blocks, of_term * self.run_most[runs], len(reached)) + 1e-6
         chosen = np.zeros(len(bound), dtype=bool)
-        chosen[first] = True
-        cosine = np.zeros(len(self.ids))
+        chosen[first := np.argsort(-bound, kind="stable")[: FIRST_BLOCKS + k // BLOCK]] = True
         for _ in range(2):
             inside = chosen[blocks]
             lengths = self.run_size[runs[inside]]
             postings = ranges(self.run_start[runs[inside]], lengths)
-            cosine += np.bincount(self.posting_example[postings], np.repeat(of_term[inside], lengths) * self.posting_weight[postings], len(self.ids))
+            cosine += np.bincount(self.posting_example[postings], np.repeat(of_term[inside], lengths) * self.posting_weight[postings], len(cosine))
             if 0 <= but:
-                cosine[but] = 0
-            # Only blocks that may hold one of the nearest are scored too.
+                cosine[but] = -1
+            # Only blocks that may hold one of the nearest are searched too.
             least = np.partition(cosine, -k)[-k] if len(cosine) > k else 0.0
             chosen = bound >= least
             chosen[first] = False
@@ -181,7 +217,7 @@ def fit(docs: DataFrame, labels: DataFrame, k: int = 15, examples: int = 4000) -
     order = sorted(range(len(vectors)), key=lambda i: int(vectors[i][0][vectors[i][1].argmax()]) if len(vectors[i][0]) else -1)
     vectors = [vectors[i] for i in order]
     index = ExampleIndex(vocabulary, weight, ids[order], toxic[order], vectors, base_rate)
-    votes = np.array([index.vote(index.nearest(*v, k, i) if len(v[0]) else [], k) for i, v in enumerate(vectors)])
+    votes = np.array([index.vote(near, k) for near in index.nearest_of_all(vectors, k, themselves=True)])
     index.slope = _calibrate(votes, index.toxic, base_rate)
     return index
 
@@ -209,15 +245,11 @@ def toxicity(text: Column, index: ExampleIndex, k: int = 15) -> Column:
 
     @F.arrow_udf("score double, evidence array<string>")
     def of_batch(texts: pa.Array) -> pa.Array:
-        known: dict[bytes, tuple[float, list[str]]] = {}
-        rows = []
-        for text in texts:
-            at, weights = index.vector(Counter(words(text.as_py())))
-            key = at.tobytes() + weights.tobytes()
-            if key not in known:
-                near = index.nearest(at, weights, k) if len(at) and len(index.ids) else []
-                known[key] = index.probability(index.vote(near, k)), [str(index.ids[i]) for _, i in near]
-            rows.append(known[key])
+        vectors = [index.vector(Counter(words(text.as_py()))) for text in texts]
+        keys = [at.tobytes() + weights.tobytes() for at, weights in vectors]
+        different = dict(zip(keys, vectors))
+        found = {key: (index.probability(index.vote(near, k)), [str(index.ids[i]) for _, i in near]) for key, near in zip(different, index.nearest_of_all(list(different.values()), k))}
+        rows = [found[key] for key in keys]
         return pa.StructArray.from_arrays([pa.array([r[0] for r in rows], pa.float64()), pa.array([r[1] for r in rows], pa.list_(pa.string()))], names=["score", "evidence"])
 
     return of_batch(text)

@@ -57,6 +57,24 @@ def test_block_bounds_never_lose_a_neighbour():
         assert np.allclose(got, want[want > 1e-9][: len(got)], atol=1e-5) and len(got) == (want > 1e-9).sum()
 
 
+def test_frequent_and_rare_terms_find_the_same_neighbours_as_brute_force():
+    random = np.random.default_rng(5)
+    often = np.r_[np.full(5, 0.5), np.full(200, 0.02)]
+    vectors = random.random((700, 205)) * (random.random((700, 205)) < often)
+    vectors[300:310] = vectors[0]
+    vectors[5] = 0
+    vectors = (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+    sparse = [(np.flatnonzero(v), v[v > 0]) for v in vectors]
+    index = toxicity.ExampleIndex({b"%d" % i: i for i in range(205)}, np.ones(205), np.arange(700), np.zeros(700, dtype=bool), list(sparse), 0.1)
+    assert len(index.frequent) == 5 and len(index.posting_example) > 1000
+    cosines = vectors @ vectors.T
+    np.fill_diagonal(cosines, 0)
+    for near, cosine in zip(index.nearest_of_all(sparse, 10, themselves=True), cosines, strict=True):
+        want = np.sort(cosine)[::-1][:10]
+        assert np.allclose([c for c, _ in near], want[want > 1e-9], atol=1e-5)
+        assert np.allclose([cosine[i] for _, i in near], [c for c, _ in near], atol=1e-5)
+
+
 def test_toxicity_without_examples(spark, odd_docs):
     labels = spark.createDataFrame([(3, 1), (99, 0), (None, 1)], "doc_id long, toxic int")
     for few in (labels, labels.limit(0)):
