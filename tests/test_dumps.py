@@ -8,6 +8,7 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +157,11 @@ def test_table_definition_and_target_ddl(spark):
         'CREATE TABLE "t" ("id" BIGINT NOT NULL, "note" VARCHAR(64), '
         '"amount" DECIMAL(12,2) NOT NULL, PRIMARY KEY ("id"))',
         'CREATE UNIQUE INDEX "t_by_note" ON "t" ("note", "amount")']
+
+
+def test_statements_are_joined_a_few_at_a_time():
+    rows = [f"({i},'{'x' * 9000}')" for i in range(1000)]
+    batches = [b.column(0).to_pylist() for b in sqldump.statements(iter([pa.RecordBatch.from_arrays([pa.array(rows)], names=["value"])]), "t")]
+    assert max(map(len, batches)) == sqldump.STATEMENTS
+    head = "INSERT INTO `t` VALUES "
+    assert ",".join(line.removeprefix(head).removesuffix(";") for lines in batches for line in lines) == ",".join(rows)
