@@ -5,13 +5,15 @@ appends to). Every query here writes to a file sink with a checkpoint, so a
 restart resumes from the last committed micro-batch and no row is written
 twice.
 
-Durations are kept per (schema, table, step) in streaming state by a grouped
-pandas function: the earliest START, the earliest END at or after it, and the
-ENDs seen so far that lie before the earliest START (they only matter if a
-late, earlier START arrives; in a sane log there are none). Every time a
-step's pair appears or improves, the query appends a new version of it, so
-late rows replace a pair instead of duplicating it: the current durations are
-the latest version per key. The headline report is kept the same way, as
+Steps are spread over a fixed number of groups, and each group has one streaming
+state: the events that still count for its steps' durations. Those are a step's
+earliest START, the earliest END at or after it, and the ENDs before that START
+(they only matter if a late, earlier START arrives; in a sane log there are none).
+A pandas function takes in a group's new events all at once, since a call for every
+step takes far longer than its few events. Every time a step's pair appears or
+improves, the query appends it, so late rows replace a pair instead of duplicating
+it: a pair only ever improves to an earlier START, or to an earlier END of the same
+START, so the current one is the least. The headline report is kept the same way, as
 count and seconds *deltas* per (schema, stage), summed on read.
 """
 
@@ -20,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -30,9 +32,12 @@ from tabletrek.functions.timefmt import micros_to_time, sec_to_time
 
 EVENT_KEY = ["schema_name", "table_name", "category"]
 
-PAIR_STATE = "start long, end long, secs long, version long, pre array<long>"
-PAIR_VERSIONS = ("schema_name string, table_name string, category string, start_us long, "
-                 "end_us long, seconds_taken long, version long")
+#: Groups of steps with a state each. A stream keeps the number that its checkpoint began with.
+STEP_GROUPS = 64
+
+EVENT = [*EVENT_KEY, "action", "created"]
+EVENTS_HELD = "schema_name array<string>, table_name array<string>, category array<string>, action array<string>, created array<long>"
+PAIRS = "schema_name string, table_name string, category string, start_us long, end_us long, seconds_taken long"
 CATEGORY_DELTAS = "schema_name string, category string, d_count long, d_seconds long"
 
 
@@ -65,62 +70,56 @@ def read_dedup_log(spark: SparkSession, sink: str) -> DataFrame:
 
 # --- pairing state ----------------------------------------------------------------------------
 
-def _advance(state: GroupState, pdfs: Iterator[pd.DataFrame]):
-    """Fold new events into a key's pair; return (old, new) (start, end, secs) or None."""
-    if state.exists:
-        start, end, secs, version, pre = state.get
-        pre = list(pre or [])
-    else:
-        start = end = secs = None
-        version = 0
-        pre = []
-    old = (start, end, secs)
+def _pair(events: set[tuple[str, int]]) -> tuple[int, int] | None:
+    """A step's earliest START and the earliest END at or after it, if it has both."""
+    start = min((at for action, at in events if action == "START"), default=None)
+    end = min((at for action, at in events if action == "END" and start is not None and at >= start), default=None)
+    return None if end is None else (start, end)
+
+
+def _still_counting(events: set[tuple[str, int]]) -> set[tuple[str, int]]:
+    """The events of a step that its pair, or a later one, depends on."""
+    start = min((at for action, at in events if action == "START"), default=None)
+    needed = {(action, at) for action, at in events if action == "END" and (start is None or at < start)}
+    return needed | set(zip(("START", "END"), _pair(events) or ([] if start is None else [start])))
+
+
+def _advance(pdfs: Iterator[pd.DataFrame], state: GroupState) -> list[tuple[tuple, tuple[int, int], tuple[int, int] | None]]:
+    """Take in a group's new events; give each step whose pair appeared or improved, with the pair and the one before."""
+    new: dict[tuple, set] = {}
     for pdf in pdfs:
-        us = pdf["created"].astype("datetime64[us]").astype("int64")
-        starts = us[pdf["action"] == "START"]
-        ends = us[pdf["action"] == "END"]
-        if len(starts):
-            s = int(starts.min())
-            start = s if start is None else min(start, s)
-        pre.extend(int(e) for e in ends)
-    if start is not None:
-        candidates = [e for e in pre if e >= start]
-        if end is not None:
-            candidates.append(end)
-        if candidates:
-            end = min(candidates)
-        pre = sorted({e for e in pre if e < start})
-    else:
-        pre = sorted(set(pre))
-    if start is not None and end is not None:
-        secs = int((end - start) // 1_000_000) if end >= start else None
-    new = (start, end, secs)
-    changed = end is not None and new != old
-    if changed:
-        version += 1
-    state.update((start, end, secs, version, pre))
-    return (old, new, version) if changed else None
-
-
-def _pair_versions(key, pdfs, state: GroupState):
-    step = _advance(state, pdfs)
-    if step is None:
-        return
-    _, (start, end, secs), version = step
-    yield pd.DataFrame({"schema_name": [key[0]], "table_name": [key[1]], "category": [key[2]],
-                        "start_us": [start], "end_us": [end], "seconds_taken": [secs],
-                        "version": [version]})
+        times = pdf["created"].astype("datetime64[us]").astype("int64")
+        for *step, action, at in zip(*(pdf[c].tolist() for c in EVENT[:-1]), times.tolist()):
+            new.setdefault(tuple(step), set()).add((action, at))
+    held, earlier = [], {step: set() for step in new}
+    for event in zip(*state.get) if state.exists else ():
+        if event[:3] in earlier:
+            earlier[event[:3]].add(event[3:])
+        else:
+            held.append(event)
+    changed = []
+    for step, events in new.items():
+        before, events = _pair(earlier[step]), events | earlier[step]
+        held += [(*step, *event) for event in sorted(_still_counting(events))]
+        if (pair := _pair(events)) != before:
+            changed.append((step, pair, before))
+    state.update(tuple(map(list, zip(*held))))
+    return changed
+
+
+def _seconds(pair: tuple[int, int] | None) -> int:
+    return (pair[1] - pair[0]) // 1_000_000 if pair else 0
+
+
+def _new_pairs(key, pdfs, state: GroupState):
+    if changed := _advance(pdfs, state):
+        yield pd.DataFrame([(*step, *pair, _seconds(pair)) for step, pair, _ in changed], columns=[*EVENT_KEY, "start_us", "end_us", "seconds_taken"])
 
 
 def _category_deltas(key, pdfs, state: GroupState):
-    step = _advance(state, pdfs)
-    if step is None:
-        return
-    (_, old_end, old_secs), (_, _, secs), _ = step
-    first = old_end is None
-    yield pd.DataFrame({"schema_name": [key[0]], "category": [key[2]],
-                        "d_count": [1 if first else 0],
-                        "d_seconds": [secs - (0 if first else old_secs)]})
+    if changed := _advance(pdfs, state):
+        yield pd.DataFrame([(schema, category, int(before is None), _seconds(pair) - _seconds(before)) for (schema, _, category), pair, before in changed],
+                           columns=["schema_name", "category", "d_count", "d_seconds"])
 
 
 def ntz_from_micros(us) -> F.Column:
@@ -129,24 +128,24 @@ def ntz_from_micros(us) -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
 
 
-def _table_events(log_stream: DataFrame) -> DataFrame:
+def _grouped_events(log_stream: DataFrame) -> GroupedData:
+    """START and END events of table steps, all of a step in one of ``STEP_GROUPS`` groups."""
     return (log_stream.filter(~is_blank("table_name") & F.col("action").isin("START", "END"))
-            .select(*EVENT_KEY, "action", "created"))
+            .select(*EVENT, F.pmod(F.xxhash64(*EVENT_KEY), F.lit(STEP_GROUPS)).alias("step_group")).groupBy("step_group"))
 
 
 def stream_table_durations(log_stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append a new version of a step's pair each time it appears or improves."""
-    versions = _table_events(log_stream).groupBy(*EVENT_KEY).applyInPandasWithState(
-        _pair_versions, PAIR_VERSIONS, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
-    _run(versions.writeStream.format("parquet").option("path", sink).outputMode("append"),
+    """Append a step's pair each time it appears or improves."""
+    pairs = _grouped_events(log_stream).applyInPandasWithState(
+        _new_pairs, PAIRS, EVENTS_HELD, "append", GroupStateTimeout.NoTimeout)
+    _run(pairs.writeStream.format("parquet").option("path", sink).outputMode("append"),
          checkpoint)
 
 
 def read_durations(spark: SparkSession, sink: str) -> DataFrame:
-    """Current durations: the latest version of each step's pair."""
-    v = spark.read.schema(PAIR_VERSIONS).parquet(sink)
-    latest = v.groupBy(*EVENT_KEY).agg(F.max(F.struct("version", "start_us", "end_us",
-                                                      "seconds_taken")).alias("_v"))
+    """Current durations: the least pair of each step, which is its latest."""
+    pairs = spark.read.schema(PAIRS).parquet(sink)
+    latest = pairs.groupBy(*EVENT_KEY).agg(F.min(F.struct("start_us", "end_us", "seconds_taken")).alias("_v"))
     micros = F.col("_v.end_us") - F.col("_v.start_us")
     return latest.select(
         *EVENT_KEY, ntz_from_micros(F.col("_v.start_us")).alias("start_time"),
@@ -157,8 +156,8 @@ def read_durations(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_time_by_category(log_stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Append count/seconds deltas per (schema, stage) as pairs appear or improve."""
-    deltas = _table_events(log_stream).groupBy(*EVENT_KEY).applyInPandasWithState(
-        _category_deltas, CATEGORY_DELTAS, PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
+    deltas = _grouped_events(log_stream).applyInPandasWithState(
+        _category_deltas, CATEGORY_DELTAS, EVENTS_HELD, "append", GroupStateTimeout.NoTimeout)
     _run(deltas.writeStream.format("parquet").option("path", sink).outputMode("append"),
          checkpoint)
 

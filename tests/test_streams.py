@@ -58,6 +58,23 @@ def test_restart_gives_batch_result(spark, log_rows, kind):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
 
+@pytest.mark.parametrize("kind", ["durations"])
+def test_many_steps_share_few_states(spark, kind):
+    """A state for each step would take a call for each, so time would go with the number of steps."""
+    root = tempfile.mkdtemp(prefix="tabletrek-states-")
+    # Made-up steps: each has an early END, a START, two later ENDs and then an earlier START.
+    log = spark.range(5 * 5 * log_streams.STEP_GROUPS).selectExpr(
+        "id", "timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(0, 0, element_at(array(2, 3, 5, 4, 1), int(id % 5) + 1), id % 7) AS created", "'shop' AS schema_name",
+        "concat('t', id div 5) AS table_name", "'IMPORT_DATA' AS category", "if(id % 5 IN (1, 4), 'START', 'END') AS action", "string(null) AS message")
+    for last in (2, 3, 4):
+        _land(log.filter(f"id % 5 {'<=' if last == 2 else '='} {last}"), f"{root}/landing")
+    run, read, want = {"durations": (log_streams.stream_table_durations, log_streams.read_durations, dur.table_durations(log))}[kind]
+    run(log_streams.read_log_stream(spark, f"{root}/landing"), f"{root}/sink", f"{root}/ckpt")
+    got = read(spark, f"{root}/sink")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    assert spark.read.format("statestore").load(f"{root}/ckpt").count() <= log_streams.STEP_GROUPS
+
+
 def test_status_fold_replays_apply_nothing_twice(spark):
     status = handmade.status(spark)
     patches = spark.createDataFrame([  # made-up patches, one repeated
