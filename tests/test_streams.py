@@ -58,7 +58,7 @@ def test_restart_gives_batch_result(spark, log_rows, kind):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
 
 
-@pytest.mark.parametrize("kind", ["durations"])
+@pytest.mark.parametrize("kind", ["durations", "report"])
 def test_many_steps_share_few_states(spark, kind):
     """A state for each step would take a call for each, so time would go with the number of steps."""
     root = tempfile.mkdtemp(prefix="tabletrek-states-")
@@ -68,7 +68,10 @@ def test_many_steps_share_few_states(spark, kind):
         "concat('t', id div 5) AS table_name", "'IMPORT_DATA' AS category", "if(id % 5 IN (1, 4), 'START', 'END') AS action", "string(null) AS message")
     for last in (2, 3, 4):
         _land(log.filter(f"id % 5 {'<=' if last == 2 else '='} {last}"), f"{root}/landing")
-    run, read, want = {"durations": (log_streams.stream_table_durations, log_streams.read_durations, dur.table_durations(log))}[kind]
+    run, read, want = {
+        "durations": (log_streams.stream_table_durations, log_streams.read_durations, dur.table_durations(log)),
+        "report": (log_streams.stream_time_by_category, log_streams.read_time_by_category, dur.time_by_category(dur.table_durations(log))),
+    }[kind]
     run(log_streams.read_log_stream(spark, f"{root}/landing"), f"{root}/sink", f"{root}/ckpt")
     got = read(spark, f"{root}/sink")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
