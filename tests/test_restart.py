@@ -205,3 +205,39 @@ def test_folding_changes_nothing_that_is_read(spark, place, monkeypatch):
         assert [(r["id"], r["message"]) for r in reader.log().orderBy("id").collect()] == [(n + 1, str(n)) for n in range(8)]
         rows = {r["table_name"]: (r["rows"], r["dumping"], r["error"]) for r in reader.status().collect()}
         assert rows == {"a": (7, "Y", "N"), "b": (0, "N", "N"), "c": (0, "N", "Y")}
+
+
+def _ready_tables(spark, root, store, values):
+    """Tables of two kinds that wait for their import, each with a made-up dump of one column; their dumps."""
+    store.seed_names("src", list(values))
+    flags = "schema_name string, table_name string, dumped string, compressed string, uploaded string"
+    store.append_patches(spark.createDataFrame([("src", t, "Y", "Y", "Y") for t in values], flags))
+    dumps = []
+    for i, (t, tuples) in enumerate(values.items()):
+        # As staged copies are: a folder with a folder for each file.
+        folder = f"{root}/staged copies/{t}+%41/file=x"
+        lines = [f"INSERT INTO `{t}` VALUES {','.join(f'({v})' for v in tuples)};"] if tuples else ["-- nothing"]
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(folder)
+        kind = sqldump.schema_of_columns([{"name": f"n{i % 2}", "type": "int"}])
+        dumps.append(moves.Dump(i, "src", t, folder.rpartition("/")[0], len(tuples), kind))
+    return dumps
+
+
+def test_many_tables_share_jobs_and_bad_ones_fail_alone(spark, place, monkeypatch):
+    root, store, target, _ = place
+    values = {f"t{i}": [i * 10 + n for n in range(i % 4)] for i in range(36)} | {"bad": ["'word'"], "short": [1, 2]}
+    dumps = _ready_tables(spark, root, store, values)
+    dumps[-1] = moves.replace(dumps[-1], rows=3)
+    got = {r["table_name"]: (r["loaded_rows"], r["manifest_rows"], r["ok"]) for r in moves.import_dumps(store, dumps, target).collect()}
+    assert got == {t: (len(v), len(v), True) for t, v in values.items()} | {"bad": (1, 1, False), "short": (2, 3, False)}
+    for i, t in enumerate(values):
+        if got[t][2]:
+            table = target.read("src", t)
+            assert (table.columns, sorted(r[0] for r in table.collect())) == ([f"n{i % 2}"], values[t])
+    # One job for each table took a third of a second or more, however small the table.
+    assert len(target.loads) < len(values) / 2
+    status = {r["table_name"]: (r["importing"], r["imported"], r["error"]) for r in store.status().collect()}
+    assert status == {t: ("N", "Y", "N") if ok else ("N", "N", "Y") for t, (_, _, ok) in got.items()}
+    ends = [r["table_name"] for r in store.log().filter("category = 'IMPORT_DATA' and action = 'END'").collect()]
+    assert sorted(ends) == sorted(t for t in values if got[t][2])
+    assert [name for name in files.names(spark, target.root) if name != "src"] == []
