@@ -5,16 +5,20 @@ appends to). Every query here writes to a file sink with a checkpoint, so a
 restart resumes from the last committed micro-batch and no row is written
 twice.
 
-Steps are spread over a fixed number of groups, and each group has one streaming
-state: the events that still count for its steps' durations. Those are a step's
-earliest START, the earliest END at or after it, and the ENDs before that START
-(they only matter if a late, earlier START arrives; in a sane log there are none).
-A pandas function takes in a group's new events all at once, since a call for every
-step takes far longer than its few events. Every time a step's pair appears or
-improves, the query appends it, so late rows replace a pair instead of duplicating
-it: a pair only ever improves to an earlier START, or to an earlier END of the same
-START, so the current one is the least. The headline report is kept the same way, as
-count and seconds *deltas* per (schema, stage), summed on read.
+The log is cut into parts of ``PART_IDS`` ids, and the steps of a part are spread over a
+fixed number of groups. Each group has one streaming state: the events that still
+count for its steps' durations. Those are a step's earliest START, the earliest END at
+or after it, and the ENDs before that START (they only matter if a late, earlier START
+arrives; in a sane log there are none). A pandas function takes in a group's new events
+all at once, since a call for every step takes far longer than its few events. A batch
+reads and writes only the states of its own parts, so it takes no longer when the log
+has become long.
+
+Every time a step's pair appears or improves, the query appends it. A START without an
+END, or an END without a START, is appended as half a pair: the other half, or a better
+one, may be in another part. Reading pairs what was appended, by the rules for a whole
+log, so late rows replace a pair instead of duplicating it. The headline report is read
+from the same pairs.
 """
 
 from __future__ import annotations
@@ -22,23 +26,22 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabletrek import schemas
 from tabletrek.functions.names import is_blank
-from tabletrek.functions.timefmt import micros_to_time, sec_to_time
+from tabletrek.operators.durations import EVENT_KEY, table_durations, time_by_category
 
-EVENT_KEY = ["schema_name", "table_name", "category"]
-
-#: Groups of steps with a state each. A stream keeps the number that its checkpoint began with.
+#: Groups of steps with a state each, in every part of the log. A stream keeps the number that its checkpoint began with.
 STEP_GROUPS = 64
+#: Ids in a part of the log: as many events at most, since the log's ids rise from event to event. Kept like the number of groups.
+PART_IDS = 1 << 18
 
 EVENT = [*EVENT_KEY, "action", "created"]
 EVENTS_HELD = "schema_name array<string>, table_name array<string>, category array<string>, action array<string>, created array<long>"
 PAIRS = "schema_name string, table_name string, category string, start_us long, end_us long, seconds_taken long"
-CATEGORY_DELTAS = "schema_name string, category string, d_count long, d_seconds long"
 
 
 def read_log_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -84,8 +87,17 @@ def _still_counting(events: set[tuple[str, int]]) -> set[tuple[str, int]]:
     return needed | set(zip(("START", "END"), _pair(events) or ([] if start is None else [start])))
 
 
-def _advance(pdfs: Iterator[pd.DataFrame], state: GroupState) -> list[tuple[tuple, tuple[int, int], tuple[int, int] | None]]:
-    """Take in a group's new events; give each step whose pair appeared or improved, with the pair and the one before."""
+def _news(before: set[tuple[str, int]], now: set[tuple[str, int]]) -> Iterator[tuple[int | None, int | None, int | None]]:
+    """Start, end and seconds of a step's pair if it is new, and the new events that have no partner."""
+    pair = _pair(now)
+    if pair and pair != _pair(before):
+        yield *pair, (pair[1] - pair[0]) // 1_000_000
+    for action, at in sorted(now - before - set(zip(("START", "END"), pair or ()))):
+        yield (at, None, None) if action == "START" else (None, at, None)
+
+
+def _new_pairs(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Take in a group's new events; give the pairs that appeared or improved, and new halves of pairs."""
     new: dict[tuple, set] = {}
     for pdf in pdfs:
         times = pdf["created"].astype("datetime64[us]").astype("int64")
@@ -97,29 +109,14 @@ def _advance(pdfs: Iterator[pd.DataFrame], state: GroupState) -> list[tuple[tupl
             earlier[event[:3]].add(event[3:])
         else:
             held.append(event)
-    changed = []
+    news = []
     for step, events in new.items():
-        before, events = _pair(earlier[step]), events | earlier[step]
-        held += [(*step, *event) for event in sorted(_still_counting(events))]
-        if (pair := _pair(events)) != before:
-            changed.append((step, pair, before))
+        counting = _still_counting(events | earlier[step])
+        held += [(*step, *event) for event in sorted(counting)]
+        news += [(*step, *pair) for pair in _news(earlier[step], counting)]
     state.update(tuple(map(list, zip(*held))))
-    return changed
-
-
-def _seconds(pair: tuple[int, int] | None) -> int:
-    return (pair[1] - pair[0]) // 1_000_000 if pair else 0
-
-
-def _new_pairs(key, pdfs, state: GroupState):
-    if changed := _advance(pdfs, state):
-        yield pd.DataFrame([(*step, *pair, _seconds(pair)) for step, pair, _ in changed], columns=[*EVENT_KEY, "start_us", "end_us", "seconds_taken"])
-
-
-def _category_deltas(key, pdfs, state: GroupState):
-    if changed := _advance(pdfs, state):
-        yield pd.DataFrame([(schema, category, int(before is None), _seconds(pair) - _seconds(before)) for (schema, _, category), pair, before in changed],
-                           columns=["schema_name", "category", "d_count", "d_seconds"])
+    if news:
+        yield pd.DataFrame(news, columns=[*EVENT_KEY, "start_us", "end_us", "seconds_taken"], dtype=object)
 
 
 def ntz_from_micros(us) -> F.Column:
@@ -128,45 +125,33 @@ def ntz_from_micros(us) -> F.Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=secs)
 
 
-def _grouped_events(log_stream: DataFrame) -> GroupedData:
-    """START and END events of table steps, all of a step in one of ``STEP_GROUPS`` groups."""
-    return (log_stream.filter(~is_blank("table_name") & F.col("action").isin("START", "END"))
-            .select(*EVENT, F.pmod(F.xxhash64(*EVENT_KEY), F.lit(STEP_GROUPS)).alias("step_group")).groupBy("step_group"))
+def _write_pairs(log_stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append the pairs of table steps; all events of a step in one part of the log share a state."""
+    events = log_stream.filter(~is_blank("table_name") & F.col("action").isin("START", "END")).select(
+        *EVENT, F.floor(F.col("id") / PART_IDS).alias("log_part"), F.pmod(F.xxhash64(*EVENT_KEY), F.lit(STEP_GROUPS)).alias("step_group"))
+    pairs = events.groupBy("log_part", "step_group").applyInPandasWithState(
+        _new_pairs, PAIRS, EVENTS_HELD, "append", GroupStateTimeout.NoTimeout)
+    _run(pairs.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 def stream_table_durations(log_stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Append a step's pair each time it appears or improves."""
-    pairs = _grouped_events(log_stream).applyInPandasWithState(
-        _new_pairs, PAIRS, EVENTS_HELD, "append", GroupStateTimeout.NoTimeout)
-    _run(pairs.writeStream.format("parquet").option("path", sink).outputMode("append"),
-         checkpoint)
+    _write_pairs(log_stream, sink, checkpoint)
 
 
 def read_durations(spark: SparkSession, sink: str) -> DataFrame:
-    """Current durations: the least pair of each step, which is its latest."""
-    pairs = spark.read.schema(PAIRS).parquet(sink)
-    latest = pairs.groupBy(*EVENT_KEY).agg(F.min(F.struct("start_us", "end_us", "seconds_taken")).alias("_v"))
-    micros = F.col("_v.end_us") - F.col("_v.start_us")
-    return latest.select(
-        *EVENT_KEY, ntz_from_micros(F.col("_v.start_us")).alias("start_time"),
-        ntz_from_micros(F.col("_v.end_us")).alias("end_time"),
-        F.col("_v.seconds_taken").alias("seconds_taken"),
-        micros_to_time(micros).alias("time_taken"))
+    """Current durations, from the pairs and halves of pairs of all parts of the log."""
+    halves = F.array(*(F.struct(F.lit(action).alias("action"), F.col(at).alias("id")) for action, at in (("START", "start_us"), ("END", "end_us"))))
+    events = spark.read.schema(PAIRS).parquet(sink).select(*EVENT_KEY, F.inline(halves)).filter("id IS NOT NULL")
+    # States keep one END after a step's START, so few are left to spread over tasks.
+    return table_durations(events.withColumn("created", ntz_from_micros(F.col("id"))), salt_buckets=1)
 
 
 def stream_time_by_category(log_stream: DataFrame, sink: str, checkpoint: str) -> None:
-    """Append count/seconds deltas per (schema, stage) as pairs appear or improve."""
-    deltas = _grouped_events(log_stream).applyInPandasWithState(
-        _category_deltas, CATEGORY_DELTAS, EVENTS_HELD, "append", GroupStateTimeout.NoTimeout)
-    _run(deltas.writeStream.format("parquet").option("path", sink).outputMode("append"),
-         checkpoint)
+    """Append the pairs that the headline report counts, as they appear or improve."""
+    _write_pairs(log_stream, sink, checkpoint)
 
 
 def read_time_by_category(spark: SparkSession, sink: str) -> DataFrame:
-    """The headline report: the deltas summed per (schema, stage)."""
-    d = spark.read.schema(CATEGORY_DELTAS).parquet(sink)
-    return (d.groupBy("schema_name", "category")
-            .agg(F.sum("d_count").cast("long").alias("table_count"),
-                 F.sum("d_seconds").cast("long").alias("total_seconds"))
-            .filter(F.col("table_count") > 0)
-            .withColumn("total_time", sec_to_time("total_seconds")))
+    """The headline report: current durations counted and summed per (schema, stage)."""
+    return time_by_category(read_durations(spark, sink))

@@ -78,6 +78,31 @@ def test_many_steps_share_few_states(spark, kind):
     assert spark.read.format("statestore").load(f"{root}/ckpt").count() <= log_streams.STEP_GROUPS
 
 
+@pytest.mark.parametrize("kind", ["durations", "report"])
+def test_states_stay_small_in_a_long_log(spark, kind, monkeypatch):
+    """A batch reads and writes whole states, so these may not grow with the log; steps may begin in one part and end in another."""
+    steps = 200
+    monkeypatch.setattr(log_streams, "PART_IDS", 2 * steps)
+    root = tempfile.mkdtemp(prefix="tabletrek-parts-")
+    # Made-up steps: early END, START, later END, earlier START, END between them, repeated START; every other step lacks the first START.
+    log = spark.range(6 * steps).selectExpr(
+        "id", "timestamp_ntz'2024-01-01 10:00:00' + make_dt_interval(0, 0, element_at(array(1, 5, 9, 3, 7, 8), int(id div 200) + 1), id % 7) AS created",
+        "'shop' AS schema_name", "concat('t', id % 200) AS table_name", "'IMPORT_DATA' AS category",
+        "if(id div 200 IN (1, 3, 5), 'START', 'END') AS action", "string(null) AS message").filter("id div 200 != 1 OR id % 2 = 0")
+    for part in range(3):
+        _land(log.filter(f"id div 400 = {part}"), f"{root}/landing")
+    run, read, want = {
+        "durations": (log_streams.stream_table_durations, log_streams.read_durations, dur.table_durations(log)),
+        "report": (log_streams.stream_time_by_category, log_streams.read_time_by_category, dur.time_by_category(dur.table_durations(log))),
+    }[kind]
+    run(log_streams.read_log_stream(spark, f"{root}/landing"), f"{root}/sink", f"{root}/ckpt")
+    got = read(spark, f"{root}/sink")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select(*got.columns).collect()))
+    states = spark.read.format("statestore").load(f"{root}/ckpt").selectExpr("key.log_part", "size(value.groupState.created) AS events")
+    held = dict(map(tuple, states.groupBy("log_part").sum("events").collect()))
+    assert sorted(held) == [0, 1, 2] and max(held.values()) <= log_streams.PART_IDS
+
+
 def test_status_fold_replays_apply_nothing_twice(spark):
     status = handmade.status(spark)
     patches = spark.createDataFrame([  # made-up patches, one repeated
